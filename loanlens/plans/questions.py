@@ -22,7 +22,11 @@ DEFAULT_STATES = ("NSW", "VIC")
 DEFAULT_PRODUCTS = ("Term Loan", "Line of Credit")
 HIGH_RISK_EXPOSURE_OVER = 1_000_000
 
-IS_DELINQUENT = F.col("late_payment_count") > 0
+
+
+def is_delinquent() -> Column:
+    """A loan row is delinquent when it has at least one late payment."""
+    return F.col("late_payment_count") > 0
 
 
 def _delinquency(loans: DataFrame, key: str) -> DataFrame:
@@ -30,7 +34,7 @@ def _delinquency(loans: DataFrame, key: str) -> DataFrame:
         loans.groupBy(key)
         .agg(
             F.count(F.lit(1)).alias("total_loans"),
-            F.count_if(IS_DELINQUENT).alias("delinquent_loans"),
+            F.count_if(is_delinquent()).alias("delinquent_loans"),
         )
         .withColumn("delinquency_rate", ratio_pct("delinquent_loans", "total_loans"))
     )
@@ -64,7 +68,7 @@ def delinquency_by_industry(loans: DataFrame, customers: DataFrame) -> DataFrame
     per_customer = (
         loans.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.count_if(IS_DELINQUENT).alias("d"))
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(is_delinquent()).alias("d"))
     )
     joined = per_customer.join(customers.select("customer_id", "industry"), "customer_id", "inner")
     return (

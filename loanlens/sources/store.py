@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Spark setting that names the store root; defaults to the warehouse dir.
-STORE_ROOT_CONF = "loanlens.store.root"
+STORE_ROOT_CONF = "spark.loanlens.store.root"
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class TableStore:
 def store_for(spark: SparkSession, source_dir: str) -> TableStore:
     """The store that holds tables built from ``source_dir``.
 
-    Root: the ``loanlens.store.root`` setting, else ``<warehouse>/loanlens``.
+    Root: the ``spark.loanlens.store.root`` setting, else ``<warehouse>/loanlens``.
     Each source directory gets its own sub-root so builds of different
     inputs never overwrite each other.
     """

@@ -1,0 +1,150 @@
+"""Incremental gold loan performance: merge transaction batches instead of rebuilding.
+
+State is a per-loan rollup of exact sums, counts and last date, which is
+all gold loan performance needs from transactions; sums and maxima merge
+associatively, so folding batches in one by one gives the same table as
+one rebuild over all of them. Each merge writes a new version of the
+rollup and of the gold table, then appends ``(version, batch_id)`` to a
+commit log; a version without a log entry is ignored and simply rewritten
+on retry, and a batch already in the log is skipped, so re-applying a
+merged batch changes nothing. Only loans that receive transactions in the
+batch are recomputed; every other row is carried over unchanged.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loanlens.plans import gold, silver
+from loanlens.plans.layers import shared_layers
+from loanlens.sources.raw import read_source
+from loanlens.sources.store import TableStore, store_for
+
+ROLLUP_COLUMNS = [
+    "loan_id",
+    "total_repaid",
+    "total_interest_paid",
+    "total_late_fees",
+    "late_payment_count",
+    "repayment_count",
+    "last_payment_date",
+]
+ROLLUP_SCHEMA = (
+    "loan_id string, total_repaid decimal(25,2), total_interest_paid decimal(25,2), total_late_fees decimal(25,2), "
+    "late_payment_count bigint, repayment_count bigint, last_payment_date date"
+)
+
+
+def merge_rollups(old: DataFrame, delta: DataFrame) -> DataFrame:
+    """Adds a batch's per-loan rollup to the running one (sums add, last date is the later)."""
+    o = old.alias("o")
+    d = delta.alias("d")
+    joined = o.join(d, F.col("o.loan_id") == F.col("d.loan_id"), "full")
+
+    def add(c: str, cast: str) -> F.Column:
+        return (F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0))).cast(cast).alias(c)
+
+    return joined.select(
+        F.coalesce(F.col("o.loan_id"), F.col("d.loan_id")).alias("loan_id"),
+        add("total_repaid", "decimal(25,2)"),
+        add("total_interest_paid", "decimal(25,2)"),
+        add("total_late_fees", "decimal(25,2)"),
+        add("late_payment_count", "bigint"),
+        add("repayment_count", "bigint"),
+        F.greatest(F.col("o.last_payment_date"), F.col("d.last_payment_date")).alias("last_payment_date"),
+    )
+
+
+@dataclass(frozen=True)
+class IncrementalLoanPerformance:
+    """A versioned gold loan performance table kept current by batch merges."""
+
+    store: TableStore
+    approved_apps: DataFrame
+    namespace: str = "incremental"
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.approved_apps.sparkSession
+
+    def _log(self) -> DataFrame | None:
+        return self.store.try_read(self.spark, self.namespace, "_commits")
+
+    def committed(self) -> tuple[int, set[str]]:
+        """The latest committed version (0 when none) and the batch ids already merged."""
+        log = self._log()
+        if log is None:
+            return 0, set()
+        rows = log.collect()  # one row per merged batch: tiny, bounded by the batch count
+        return max((r["version"] for r in rows), default=0), {r["batch_id"] for r in rows}
+
+    def _rollup(self, version: int) -> DataFrame:
+        if version == 0:
+            return self.spark.createDataFrame([], ROLLUP_SCHEMA)
+        return self.store.read(self.spark, self.namespace, f"rollup/version={version:06d}")
+
+    def table(self, version: int | None = None) -> DataFrame:
+        """The gold table at ``version`` (the latest committed when omitted)."""
+        if version is None:
+            version, _ = self.committed()
+        if version == 0:
+            return gold.loan_performance_from_rollup(self.approved_apps, self._rollup(0))
+        return self.store.read(self.spark, self.namespace, f"gold_loan_performance/version={version:06d}")
+
+    def merge(self, batch_txns: DataFrame, batch_id: str) -> DataFrame:
+        """Merges one batch of raw transactions; a batch merged before is skipped."""
+        version, merged = self.committed()
+        if batch_id in merged:
+            return self.table(version)
+        delta = gold.transaction_rollup(silver.silver_transactions(batch_txns)).select(*ROLLUP_COLUMNS)
+        rollup = merge_rollups(self._rollup(version), delta)
+        new_version = version + 1
+        rollup = self.store.write(rollup, self.namespace, f"rollup/version={new_version:06d}")
+        touched = delta.select(F.col("loan_id").alias("__touched")).distinct()
+        previous = self.table(version)
+        kept = previous.join(touched, previous["application_id"] == touched["__touched"], "left_anti")
+        touched_apps = self.approved_apps.join(
+            touched, self.approved_apps["application_id"] == touched["__touched"], "left_semi"
+        )
+        recomputed = gold.loan_performance_from_rollup(touched_apps, rollup)
+        updated = kept.unionByName(recomputed)
+        table = self.store.write(updated, self.namespace, f"gold_loan_performance/version={new_version:06d}")
+        commit = self.spark.createDataFrame([(new_version, batch_id)], "version int, batch_id string")
+        commit.write.mode("append").parquet(self.store.path(self.namespace, "_commits"))
+        return table
+
+
+def created_at_batches(raw_txns: DataFrame, bounds: Sequence[datetime]) -> list[tuple[str, DataFrame]]:
+    """Consecutive created_at ranges [b_i, b_i+1) with open ends, then NULL created_at, as (batch_id, rows)."""
+    edges = [None, *bounds, None]
+    out = []
+    for lo, hi in zip(edges[:-1], edges[1:]):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("created_at") >= F.lit(lo))
+        if hi is not None:
+            cond = cond & (F.col("created_at") < F.lit(hi))
+        batch_id = f"created_at:[{lo.isoformat() if lo else '-inf'},{hi.isoformat() if hi else 'inf'})"
+        out.append((batch_id, raw_txns.where(cond)))
+    out.append(("created_at:null", raw_txns.where(F.col("created_at").isNull())))
+    return out
+
+
+# Yearly created_at boundaries covering the lending history.
+DEFAULT_BOUNDS = [datetime(2022, 1, 1), datetime(2023, 1, 1), datetime(2024, 1, 1), datetime(2024, 7, 1)]
+
+
+def upsert_loan_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merges the transaction feed into gold loan performance in created_at batches."""
+    store = store_for(spark, source_dir)
+    apps = shared_layers(spark, source_dir).silver_loan_applications.where(F.col("status") == "Approved")
+    table = IncrementalLoanPerformance(store, apps)
+    raw = read_source(spark, source_dir, "raw_transactions")
+    for batch_id, rows in created_at_batches(raw, DEFAULT_BOUNDS):
+        table.merge(rows, batch_id)
+    return table.table()
