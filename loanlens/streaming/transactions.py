@@ -22,8 +22,8 @@ from loanlens.sources.store import store_for
 def source_stream(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A source table as a file stream with its declared schema.
 
-    ``<table>.parquet`` may be a directory of files (a landing folder that
-    keeps receiving files) or a single file inside ``source_dir``.
+    ``<table>.parquet`` may be a directory of ``*.parquet`` files (a landing
+    folder that keeps receiving files) or a single file inside ``source_dir``.
     """
     path = os.path.join(source_dir, f"{table}.parquet")
     reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
@@ -32,7 +32,7 @@ def source_stream(spark: SparkSession, source_dir: str, table: str, max_files_pe
     local = "://" not in path or path.startswith("file:")
     if local and os.path.isfile(path.removeprefix("file:")):
         return reader.option("pathGlobFilter", f"{table}.parquet").parquet(source_dir)
-    return reader.parquet(path)
+    return reader.option("pathGlobFilter", "*.parquet").parquet(path)
 
 
 def run_silver_transactions_stream(
