@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.exprs import mean_exact, ratio_pct
+from loanlens.functions.exprs import ratio_pct
 from loanlens.operators.relational import rollup_join
 
 MONEY_SUM = "decimal(25,2)"
@@ -189,28 +189,40 @@ PORTFOLIO_KEYS = ["application_month", "industry", "state", "loan_product"]
 
 
 def gold_portfolio_summary(silver_apps: DataFrame, silver_customers: DataFrame) -> DataFrame:
-    """Monthly figures per (month, industry, state, product); NULLs form their own groups."""
-    attrs = silver_customers.select(F.col("customer_id").alias("__cust"), "industry", "state")
-    apps = silver_apps.select(
-        "application_month",
-        "customer_id",
-        "loan_product",
-        "loan_amount",
-        "credit_score",
-        "days_to_decision",
-        "is_approved",
+    """Monthly figures per (month, industry, state, product); NULLs form their own groups.
+
+    Applications are first rolled up per (month, customer, product) into
+    exact sums and counts, so the join to customers carries at most one row
+    per customer, month and product however many applications a customer
+    files; the means are then exact sums over counts.
+    """
+    per_customer = silver_apps.groupBy("application_month", "customer_id", "loan_product").agg(
+        F.count(F.lit(1)).alias("__apps"),
+        F.sum("is_approved").alias("__approved"),
+        F.sum("loan_amount").alias("__amount"),
+        F.count("loan_amount").alias("__amount_n"),
+        F.sum("credit_score").alias("__score"),
+        F.count("credit_score").alias("__score_n"),
+        F.sum("days_to_decision").alias("__days"),
+        F.count("days_to_decision").alias("__days_n"),
     )
-    joined = apps.join(attrs, apps["customer_id"] == attrs["__cust"], "left").drop("__cust")
+    attrs = silver_customers.select(F.col("customer_id").alias("__cust"), "industry", "state")
+    joined = per_customer.join(attrs, per_customer["customer_id"] == attrs["__cust"], "left").drop("__cust")
+
+    def mean(total: str, count: str, scale: int, precision: int, sum_type: str) -> F.Column:
+        q = F.try_divide(F.sum(total).cast(sum_type), F.sum(count).cast("decimal(20,0)"))
+        return F.round(q, scale).cast(f"decimal({precision},{scale})")
+
     return (
         joined.groupBy(*PORTFOLIO_KEYS)
         .agg(
-            F.count(F.lit(1)).alias("total_applications"),
-            F.sum("is_approved").cast("bigint").alias("total_approvals"),
-            F.sum("loan_amount").cast(MONEY_SUM).alias("total_loan_amount"),
-            mean_exact("loan_amount", 2, 17, MONEY_SUM).alias("avg_loan_amount"),
-            mean_exact("credit_score", 0, 6).alias("avg_credit_score"),
-            mean_exact("days_to_decision", 1, 8).alias("avg_days_to_decision"),
-            F.count_distinct("customer_id").alias("unique_customers"),
+            F.sum("__apps").cast("bigint").alias("total_applications"),
+            F.sum("__approved").cast("bigint").alias("total_approvals"),
+            F.sum("__amount").cast(MONEY_SUM).alias("total_loan_amount"),
+            mean("__amount", "__amount_n", 2, 17, MONEY_SUM).alias("avg_loan_amount"),
+            mean("__score", "__score_n", 0, 6, "decimal(20,0)").alias("avg_credit_score"),
+            mean("__days", "__days_n", 1, 8, "decimal(20,0)").alias("avg_days_to_decision"),
+            F.count("customer_id").alias("unique_customers"),
         )
         .withColumn("approval_rate", ratio_pct("total_approvals", "total_applications", 1, 4))
     )

@@ -160,8 +160,11 @@ def concentration_risk(loans: DataFrame, customers: DataFrame, rules: HealthRule
     over their grouped rows. Customers are many, so only the top ones are
     taken, with a distributed top-k.
     """
+    # Exposure is summed per (customer, product) before customers are joined,
+    # so a customer with many loans reaches the join as a few rows.
+    per_customer = loans.groupBy("customer_id", "loan_product").agg(F.sum("loan_amount").alias("loan_amount"))
     cust = customers.select(F.col("customer_id").alias("__cid"), "industry", "state")
-    enriched = loans.join(cust, loans["customer_id"] == cust["__cid"], "left")
+    enriched = per_customer.join(cust, per_customer["customer_id"] == cust["__cid"], "left")
     total = loans.agg(F.sum("loan_amount").alias("__total"))
     pairs = F.array(
         F.struct(F.lit("industry").alias("dimension"), F.col("industry").alias("value"), F.col("loan_amount").alias("amt")),

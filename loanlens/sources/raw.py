@@ -43,13 +43,21 @@ def check_schema(found: T.StructType, declared: T.StructType, table: str) -> Non
         raise SchemaMismatch(f"{table} does not match its declared schema: " + "; ".join(problems))
 
 
+_VERIFIED: set[tuple[str, str]] = set()
+
+
 def read_source(spark: SparkSession, source_dir: str, table: str, verify: bool = True) -> DataFrame:
-    """One source table, read with its declared schema."""
+    """One source table, read with its declared schema.
+
+    The footer check runs once per Spark application and path.
+    """
     declared = SOURCE_SCHEMAS[table]
     path = source_path(source_dir, table)
-    if verify:
+    key = (spark.sparkContext.applicationId, path)
+    if verify and key not in _VERIFIED:
         # Footer-only: the schema comes from file metadata, no data is scanned.
         check_schema(spark.read.parquet(path).schema, declared, table)
+        _VERIFIED.add(key)
     return spark.read.schema(declared).parquet(path)
 
 

@@ -102,6 +102,12 @@ class IncrementalLoanPerformance:
         if batch_id in merged:
             return self.table(version)
         delta = gold.transaction_rollup(silver.silver_transactions(batch_txns)).select(*ROLLUP_COLUMNS)
+        commit = self.spark.createDataFrame([(version + 1, batch_id)], "version int, batch_id string")
+        if delta.isEmpty():
+            # Nothing to merge: record the batch against the current version.
+            commit = self.spark.createDataFrame([(version, batch_id)], "version int, batch_id string")
+            commit.write.mode("append").parquet(self.store.path(self.namespace, "_commits"))
+            return self.table(version)
         rollup = merge_rollups(self._rollup(version), delta)
         new_version = version + 1
         rollup = self.store.write(rollup, self.namespace, f"rollup/version={new_version:06d}")
@@ -114,7 +120,6 @@ class IncrementalLoanPerformance:
         recomputed = gold.loan_performance_from_rollup(touched_apps, rollup)
         updated = kept.unionByName(recomputed)
         table = self.store.write(updated, self.namespace, f"gold_loan_performance/version={new_version:06d}")
-        commit = self.spark.createDataFrame([(new_version, batch_id)], "version int, batch_id string")
         commit.write.mode("append").parquet(self.store.path(self.namespace, "_commits"))
         return table
 
@@ -135,8 +140,8 @@ def created_at_batches(raw_txns: DataFrame, bounds: Sequence[datetime]) -> list[
     return out
 
 
-# Yearly created_at boundaries covering the lending history.
-DEFAULT_BOUNDS = [datetime(2022, 1, 1), datetime(2023, 1, 1), datetime(2024, 1, 1), datetime(2024, 7, 1)]
+# created_at boundaries: loads before 2023, during 2023, and from 2024 on.
+DEFAULT_BOUNDS = [datetime(2023, 1, 1), datetime(2024, 1, 1)]
 
 
 def upsert_loan_performance(spark: SparkSession, source_dir: str) -> DataFrame:
