@@ -95,7 +95,7 @@ def in_holdout(key: str = "application_id", percent: int = HOLDOUT_PERCENT) -> C
 
 @dataclass(frozen=True)
 class ClassifierSettings:
-    max_iter: int = 30
+    max_iter: int = 20
     max_depth: int = 4
     step_size: float = 0.1
     seed: int = 42
