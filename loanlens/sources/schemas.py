@@ -1,7 +1,7 @@
 """Declared landing schemas of the lending and warehouse-log tables.
 
 Raw tables are fully nullable and carry no keys; the schema is the only
-contract a landing file has to honour, so it is stated once here and
+promise a landing file has to keep, so it is stated once here and
 enforced on every read.
 """
 
