@@ -10,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.plans import quality
-from loanlens.plans.layers import GOLD_TABLES, SILVER_TABLES, build_layers, publish_layers, shared_layers
+from loanlens.plans.layers import (
+    GOLD_TABLES,
+    PARTITIONING,
+    SILVER_TABLES,
+    build_layers,
+    publish_layers,
+    shared_layers,
+)
 from loanlens.sources.raw import read_raw_lending, read_source
 from loanlens.sources.schemas import RAW_LENDING_TABLES
 from loanlens.sources.store import store_for
@@ -31,7 +38,7 @@ def load_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _write_one(spark: SparkSession, source_dir: str, layer: str, name: str) -> DataFrame:
     layers = build_layers(read_raw_lending(spark, source_dir))
-    return store_for(spark, source_dir).write(layers.table(name), layer, name)
+    return store_for(spark, source_dir).write(layers.table(name), layer, name, PARTITIONING.get(name))
 
 
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:

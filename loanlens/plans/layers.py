@@ -16,13 +16,17 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.plans import gold, silver
-from loanlens.session import ensure_checkpoint_dir
+from loanlens.session import application_id, ensure_checkpoint_dir
 from loanlens.sources.raw import RawLending, read_raw_lending
 from loanlens.sources.store import TableStore
 
 SILVER_TABLES = ("silver_customers", "silver_loan_applications", "silver_transactions")
 GOLD_TABLES = ("gold_loan_performance", "gold_customer_360", "gold_portfolio_summary")
 
+# Published layout: the transaction feed, by far the largest table, is
+# partitioned by month so month-range readers prune whole folders.
+PARTITIONING: dict[str, list[str]] = {"silver_transactions": ["transaction_month"]}
+
 
 @dataclass(frozen=True)
 class LendingLayers:
@@ -87,7 +91,7 @@ _SHARED: dict[tuple[str, str], LendingLayers] = {}
 
 
 def _session_key(spark: SparkSession, source_dir: str) -> tuple[str, str]:
-    return (f"{spark.sparkContext.applicationId}/{id(spark)}", source_dir)
+    return (f"{application_id(spark)}/{id(spark)}", source_dir)
 
 
 def shared_layers(spark: SparkSession, source_dir: str) -> LendingLayers:
@@ -115,7 +119,7 @@ def publish_layers(layers: LendingLayers, store: TableStore) -> dict[str, DataFr
     """
     written: dict[str, DataFrame] = {}
     for name in SILVER_TABLES:
-        written[name] = store.write(layers.table(name), "silver", name)
+        written[name] = store.write(layers.table(name), "silver", name, PARTITIONING.get(name))
     for name in GOLD_TABLES:
         written[name] = store.write(layers.table(name), "gold", name)
     return written

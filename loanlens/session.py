@@ -28,6 +28,11 @@ def local_session(app_name: str = "loanlens", cores: str = "*", extra: dict[str,
     return spark
 
 
+def application_id(spark: SparkSession) -> str:
+    """The running application's id (works for classic and remote sessions)."""
+    return spark.conf.get("spark.app.id", "") or ""
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint directory, set only when the deployment left it unset.
 
@@ -36,7 +41,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     folder would not survive the loss of that machine. A local session
     without one gets a fresh temporary directory.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote session: the server's own spark.checkpoint.dir applies.
+        return spark.conf.get("spark.checkpoint.dir", "") or ""
     current = sc.getCheckpointDir()
     if current:
         return current

@@ -53,7 +53,7 @@ def read_source(spark: SparkSession, source_dir: str, table: str, verify: bool =
     """
     declared = SOURCE_SCHEMAS[table]
     path = source_path(source_dir, table)
-    key = (spark.sparkContext.applicationId, path)
+    key = (spark.conf.get("spark.app.id", ""), path)
     if verify and key not in _VERIFIED:
         # Footer-only: the schema comes from file metadata, no data is scanned.
         check_schema(spark.read.parquet(path).schema, declared, table)

@@ -27,13 +27,18 @@ class TableStore:
         return f"{self.root.rstrip('/')}/{layer}/{table}"
 
     def write(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Replaces ``layer.table`` with ``df`` and returns the written table."""
+        """Replaces ``layer.table`` with ``df`` and returns the written table.
+
+        With ``partition_by`` the table is laid out in one folder per value,
+        so readers filtering on it prune folders; it is read back with the
+        original schema and column order.
+        """
         path = self.path(layer, table)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return df.sparkSession.read.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
     def read(self, spark: SparkSession, layer: str, table: str) -> DataFrame:
         return spark.read.parquet(self.path(layer, table))
