@@ -15,7 +15,9 @@ from loanlens.plans.layers import (
     PARTITIONING,
     SILVER_TABLES,
     build_layers,
+    forget_shared_layers,
     publish_layers,
+    remember_layers,
     shared_layers,
 )
 from loanlens.sources.raw import read_raw_lending, read_source
@@ -38,6 +40,9 @@ def load_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _write_one(spark: SparkSession, source_dir: str, layer: str, name: str) -> DataFrame:
     layers = build_layers(read_raw_lending(spark, source_dir))
+    # The session's shared build may be reading the published files that
+    # are about to be replaced; it is rebuilt on next use.
+    forget_shared_layers(spark, source_dir)
     return store_for(spark, source_dir).write(layers.table(name), layer, name, PARTITIONING.get(name))
 
 
@@ -78,8 +83,12 @@ def publish_lending_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     run restarted after a stop, leaves the same six tables. Returns the
     row count of every written table.
     """
-    written = publish_layers(shared_layers(spark, source_dir), store_for(spark, source_dir))
-    tables = [("silver", n, written[n]) for n in SILVER_TABLES] + [("gold", n, written[n]) for n in GOLD_TABLES]
+    forget_shared_layers(spark, source_dir)
+    written = publish_layers(read_raw_lending(spark, source_dir), store_for(spark, source_dir))
+    # Later reports in this session read the published tables.
+    remember_layers(spark, source_dir, written)
+    tables = [("silver", n, written.table(n)) for n in SILVER_TABLES]
+    tables += [("gold", n, written.table(n)) for n in GOLD_TABLES]
     return quality.row_counts(tables)
 
 

@@ -106,20 +106,46 @@ def shared_layers(spark: SparkSession, source_dir: str) -> LendingLayers:
         return layers
 
 
-def forget_shared_layers() -> None:
-    """Drops every memoised build (their checkpoint files stay with Spark)."""
+def forget_shared_layers(spark: SparkSession | None = None, source_dir: str | None = None) -> None:
+    """Drops memoised builds: all of them, or the one of ``spark`` and ``source_dir``."""
     with _LOCK:
-        _SHARED.clear()
+        if spark is None or source_dir is None:
+            _SHARED.clear()
+        else:
+            _SHARED.pop(_session_key(spark, source_dir), None)
 
 
-def publish_layers(layers: LendingLayers, store: TableStore) -> dict[str, DataFrame]:
+def remember_layers(spark: SparkSession, source_dir: str, layers: LendingLayers) -> None:
+    """Makes ``layers`` (for example freshly published tables) the session's shared build."""
+    with _LOCK:
+        _SHARED[_session_key(spark, source_dir)] = layers
+
+
+def publish_layers(raw: RawLending, store: TableStore) -> LendingLayers:
     """Writes the three silver tables, then the three gold tables, each replaced whole.
 
-    Returns the written tables, read back from the store.
+    Each gold table is built from the silver tables as written, so every
+    write reads the previous one's files rather than recomputing it: the
+    published tables cut the lineage themselves. Returns the written tables.
     """
-    written: dict[str, DataFrame] = {}
-    for name in SILVER_TABLES:
-        written[name] = store.write(layers.table(name), "silver", name, PARTITIONING.get(name))
-    for name in GOLD_TABLES:
-        written[name] = store.write(layers.table(name), "gold", name)
-    return written
+    customers = store.write(silver.silver_customers(raw.customers), "silver", "silver_customers")
+    apps = store.write(
+        silver.silver_loan_applications(raw.applications, raw.assessments), "silver", "silver_loan_applications"
+    )
+    txns = store.write(
+        silver.silver_transactions(raw.transactions),
+        "silver",
+        "silver_transactions",
+        PARTITIONING.get("silver_transactions"),
+    )
+    loans = store.write(gold.gold_loan_performance(apps, txns), "gold", "gold_loan_performance")
+    return LendingLayers(
+        silver_customers=customers,
+        silver_loan_applications=apps,
+        silver_transactions=txns,
+        gold_loan_performance=loans,
+        gold_customer_360=store.write(gold.gold_customer_360(customers, loans), "gold", "gold_customer_360"),
+        gold_portfolio_summary=store.write(
+            gold.gold_portfolio_summary(apps, customers), "gold", "gold_portfolio_summary"
+        ),
+    )
