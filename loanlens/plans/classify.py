@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -306,9 +305,35 @@ def customer_risk_model(customers: DataFrame, seed: int = 42) -> tuple[PipelineM
     holdout = in_holdout("customer_id")
     model = pipeline.fit(rows.where(~holdout))
     predicted = model.transform(rows.where(holdout))
-    metrics = []
-    for name in ("accuracy", "weightedPrecision", "weightedRecall", "f1"):
-        evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName=name)
-        metrics.append((name, float(evaluator.evaluate(predicted))))
-    frame = customers.sparkSession.createDataFrame(metrics, "metric string, value double")
-    return model, frame
+    return model, multiclass_metrics(predicted, "label", "prediction")
+
+
+def multiclass_metrics(predicted: DataFrame, label: str, prediction: str) -> DataFrame:
+    """Accuracy and class-weighted precision, recall and F1 from one confusion-matrix aggregate."""
+    cells = predicted.groupBy(label, prediction).agg(F.count(F.lit(1)).alias("n"))
+    per_label = cells.groupBy(F.col(label).alias("c")).agg(
+        F.sum("n").alias("actual"), F.sum(F.when(F.col(label) == F.col(prediction), F.col("n"))).alias("tp")
+    )
+    per_prediction = cells.groupBy(F.col(prediction).alias("c")).agg(F.sum("n").alias("predicted"))
+    classes = per_label.join(per_prediction, "c", "left")
+    tp = F.coalesce(F.col("tp"), F.lit(0)).cast("double")
+    precision = F.coalesce(F.try_divide(tp, F.col("predicted").cast("double")), F.lit(0.0))
+    recall = F.try_divide(tp, F.col("actual").cast("double"))
+    f1 = F.coalesce(F.try_divide(2 * precision * recall, precision + recall), F.lit(0.0))
+    total = F.sum("actual").cast("double")
+    summary = classes.agg(
+        (F.sum(tp) / total).alias("accuracy"),
+        (F.sum(precision * F.col("actual")) / total).alias("weightedPrecision"),
+        (F.sum(recall * F.col("actual")) / total).alias("weightedRecall"),
+        (F.sum(f1 * F.col("actual")) / total).alias("f1"),
+    )
+    return summary.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(m).alias("metric"), F.col(m).alias("value"))
+                    for m in ("accuracy", "weightedPrecision", "weightedRecall", "f1")
+                ]
+            )
+        ).alias("__m")
+    ).select("__m.metric", "__m.value")

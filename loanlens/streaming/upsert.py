@@ -98,19 +98,25 @@ class IncrementalLoanPerformance:
 
     def merge(self, batch_txns: DataFrame, batch_id: str) -> DataFrame:
         """Merges one batch of raw transactions; a batch merged before is skipped."""
+        return self.merge_all([(batch_id, batch_txns)])
+
+    def merge_all(self, batches: Sequence[tuple[str, DataFrame]]) -> DataFrame:
+        """Merges batches in order, reading the commit log once; merged batches are skipped."""
         version, merged = self.committed()
-        if batch_id in merged:
-            return self.table(version)
+        for batch_id, batch_txns in batches:
+            if batch_id in merged:
+                continue
+            self._merge_one(batch_txns, batch_id, version)
+            version += 1
+            merged.add(batch_id)
+        return self.table(version)
+
+    def _merge_one(self, batch_txns: DataFrame, batch_id: str, version: int) -> None:
         delta = gold.transaction_rollup(silver.silver_transactions(batch_txns)).select(*ROLLUP_COLUMNS)
-        commit = self.spark.createDataFrame([(version + 1, batch_id)], "version int, batch_id string")
-        if delta.isEmpty():
-            # Nothing to merge: record the batch against the current version.
-            commit = self.spark.createDataFrame([(version, batch_id)], "version int, batch_id string")
-            commit.write.mode("append").parquet(self.store.path(self.namespace, "_commits"))
-            return self.table(version)
-        rollup = merge_rollups(self._rollup(version), delta)
         new_version = version + 1
-        rollup = self.store.write(rollup, self.namespace, f"rollup/version={new_version:06d}")
+        rollup = self.store.write(
+            merge_rollups(self._rollup(version), delta), self.namespace, f"rollup/version={new_version:06d}"
+        )
         touched = delta.select(F.col("loan_id").alias("__touched")).distinct()
         previous = self.table(version)
         kept = previous.join(touched, previous["application_id"] == touched["__touched"], "left_anti")
@@ -118,25 +124,32 @@ class IncrementalLoanPerformance:
             touched, self.approved_apps["application_id"] == touched["__touched"], "left_semi"
         )
         recomputed = gold.loan_performance_from_rollup(touched_apps, rollup)
-        updated = kept.unionByName(recomputed)
-        table = self.store.write(updated, self.namespace, f"gold_loan_performance/version={new_version:06d}")
+        self.store.write(
+            kept.unionByName(recomputed), self.namespace, f"gold_loan_performance/version={new_version:06d}"
+        )
+        # The commit record goes last: a version without one is rewritten on retry.
+        commit = self.spark.createDataFrame([(new_version, batch_id)], "version int, batch_id string")
         commit.write.mode("append").parquet(self.store.path(self.namespace, "_commits"))
-        return table
 
 
 def created_at_batches(raw_txns: DataFrame, bounds: Sequence[datetime]) -> list[tuple[str, DataFrame]]:
-    """Consecutive created_at ranges [b_i, b_i+1) with open ends, then NULL created_at, as (batch_id, rows)."""
+    """Consecutive created_at ranges [b_i, b_i+1) with open ends, as (batch_id, rows).
+
+    A row without created_at goes to the first range, so every row lands in
+    exactly one batch.
+    """
     edges = [None, *bounds, None]
     out = []
-    for lo, hi in zip(edges[:-1], edges[1:]):
+    for i, (lo, hi) in enumerate(zip(edges[:-1], edges[1:])):
         cond = F.lit(True)
         if lo is not None:
             cond = cond & (F.col("created_at") >= F.lit(lo))
         if hi is not None:
             cond = cond & (F.col("created_at") < F.lit(hi))
+        if i == 0:
+            cond = cond | F.col("created_at").isNull()
         batch_id = f"created_at:[{lo.isoformat() if lo else '-inf'},{hi.isoformat() if hi else 'inf'})"
         out.append((batch_id, raw_txns.where(cond)))
-    out.append(("created_at:null", raw_txns.where(F.col("created_at").isNull())))
     return out
 
 
@@ -150,6 +163,4 @@ def upsert_loan_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     apps = shared_layers(spark, source_dir).silver_loan_applications.where(F.col("status") == "Approved")
     table = IncrementalLoanPerformance(store, apps)
     raw = read_source(spark, source_dir, "raw_transactions")
-    for batch_id, rows in created_at_batches(raw, DEFAULT_BOUNDS):
-        table.merge(rows, batch_id)
-    return table.table()
+    return table.merge_all(created_at_batches(raw, DEFAULT_BOUNDS))

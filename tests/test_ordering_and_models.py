@@ -84,3 +84,15 @@ def test_holdout_split_is_stable_and_by_application(spark):
     first = {r.application_id for r in df.where(classify.in_holdout()).collect()}
     second = {r.application_id for r in df.where(classify.in_holdout()).collect()}
     assert first == second and 300 < len(first) < 500
+
+
+def test_multiclass_metrics_match_evaluator(spark):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+
+    rng = random.Random(5)
+    rows = [(float(rng.randint(0, 2)), float(rng.randint(0, 2))) for _ in range(500)]
+    df = spark.createDataFrame(rows, "label double, prediction double")
+    got = {r.metric: r.value for r in classify.multiclass_metrics(df, "label", "prediction").collect()}
+    for name, value in got.items():
+        expected = MulticlassClassificationEvaluator(metricName=name).evaluate(df)
+        assert value == pytest.approx(expected, abs=1e-12), name
