@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.plans import dashboard, metrics, quality, questions
+from loanlens.plans import dashboard, metrics, quality, questions, vintage
 from loanlens.plans.layers import LendingLayers, shared_layers
 from loanlens.sources.raw import read_source
 
@@ -210,3 +210,9 @@ def revenue_by_industry(spark: SparkSession, source_dir: str) -> DataFrame:
 def score_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate credit-score deciles per model version and risk tier."""
     return quality.score_quantiles_approx(read_source(spark, source_dir, "raw_risk_assessments"))
+
+
+def vintage_delinquency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cumulative delinquency by origination month and months on book."""
+    layers = _layers(spark, source_dir)
+    return vintage.vintage_delinquency(layers.gold_loan_performance, layers.silver_transactions)

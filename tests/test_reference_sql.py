@@ -23,6 +23,7 @@ from loanlens.plans import (
     quality_sql,
     querylog_sql,
     questions_sql,
+    vintage_sql,
 )
 from loanlens.streaming import credits, transactions, upsert
 from tests.conftest import assert_matches_sql, duck_views
@@ -69,6 +70,7 @@ CASES = [
     (reports.repayment_by_product, questions_sql.REPAYMENT_BY_PRODUCT_SQL),
     (reports.high_risk_exposure_count, questions_sql.HIGH_RISK_EXPOSURE_COUNT_SQL),
     (reports.compare_product_delinquency, questions_sql.COMPARE_PRODUCT_DELINQUENCY_SQL),
+    (reports.vintage_delinquency, vintage_sql.VINTAGE_DELINQUENCY_SQL),
     (reports.dashboard_kpis, dashboard_sql.DASHBOARD_KPIS_SQL),
     (reports.exposure_by_industry, dashboard_sql.EXPOSURE_BY_INDUSTRY_SQL),
     (reports.risk_distribution, dashboard_sql.RISK_DISTRIBUTION_SQL),
