@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date, datetime
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from loanlens.plans import gold, silver
 from loanlens.sources import schemas
