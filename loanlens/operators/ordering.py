@@ -18,10 +18,12 @@ DEFAULT_RANGES = 64
 def _with_range(df: DataFrame, order_col: str, ranges: int) -> DataFrame:
     """Adds ``__range``: how many range boundaries lie below the row's value (monotone)."""
     probs = [i / ranges for i in range(1, ranges)]
-    bounds = df.agg(F.array_distinct(F.percentile_approx(F.col(order_col), probs, 1000)).alias("__bounds"))
-    tagged = df.crossJoin(F.broadcast(bounds))
-    below = F.size(F.filter(F.col("__bounds"), lambda b: b < F.col(order_col)))
-    return tagged.withColumn("__range", below).drop("__bounds")
+    bounds = df.agg(F.array_distinct(F.percentile_approx(F.col(order_col), probs, 1000))).scalar()
+    # The value's position among the sorted distinct bounds plus itself, less
+    # one, is the number of bounds strictly below it.
+    value = F.col(order_col)
+    position = F.array_position(F.sort_array(F.array_union(bounds, F.array(value))), value)
+    return df.withColumn("__range", F.coalesce(position - 1, F.lit(0)).cast("int"))
 
 
 def prefix_sum_before(df: DataFrame, order_col: str, value_col: str, out_col: str, ranges: int = DEFAULT_RANGES) -> DataFrame:

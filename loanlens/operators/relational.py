@@ -57,15 +57,13 @@ def exists_flag(parent: DataFrame, child: DataFrame, parent_key: str, child_key:
 def with_share_of_total(df: DataFrame, value: str, name: str, scale: int = 1, precision: int = 4) -> DataFrame:
     """Adds ``value`` as a percentage of its column total, rounded half away from zero.
 
-    Meant for grouped (small) results: the total is one global aggregate
-    joined back as a single row, not a window over the whole input.
+    The total is one global aggregate used as a scalar subquery, not a
+    window over the whole input.
     """
     from loanlens.functions.exprs import ratio_pct
 
-    total = df.agg(F.sum(value).alias("__total"))
-    return df.crossJoin(F.broadcast(total)).withColumn(name, ratio_pct(value, "__total", scale, precision)).drop(
-        "__total"
-    )
+    total = df.agg(F.sum(value)).scalar()
+    return df.withColumn(name, ratio_pct(value, total, scale, precision))
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:

@@ -103,10 +103,9 @@ class ClassifierSettings:
 def _with_class_weight(train: DataFrame) -> DataFrame:
     """Weights each row by n / (2 n_class) so both classes weigh the same in total."""
     counts = train.groupBy(LABEL).agg(F.count(F.lit(1)).alias("__n_class"))
-    total = counts.agg(F.sum("__n_class").alias("__n"), F.count(F.lit(1)).alias("__k"))
-    weights = counts.crossJoin(total).select(
-        LABEL, (F.col("__n") / (F.col("__k") * F.col("__n_class"))).alias("weight")
-    )
+    total = counts.agg(F.struct(F.sum("__n_class").alias("n"), F.count(F.lit(1)).alias("k"))).scalar()
+    weights = counts.select(LABEL, (total["n"] / (total["k"] * F.col("__n_class"))).alias("weight"))
+    # One row per class: a broadcast of at most two rows.
     return train.join(F.broadcast(weights), LABEL)
 
 
@@ -188,18 +187,20 @@ def binary_metrics(scored: DataFrame, label: str, probability: str, threshold: f
     )
     below = prefix_sum_before(per_score, "__p", "__neg", "__neg_below")
     auc_parts = below.agg(
-        F.sum(F.col("__pos") * (F.col("__neg_below") + 0.5 * F.col("__neg"))).alias("__wins"),
-        F.sum("__pos").alias("__P"),
-        F.sum("__neg").alias("__N"),
-    )
+        F.struct(
+            F.sum(F.col("__pos") * (F.col("__neg_below") + 0.5 * F.col("__neg"))).alias("wins"),
+            F.sum("__pos").alias("P"),
+            F.sum("__neg").alias("N"),
+        )
+    ).scalar()
     tp, fp, tn, fn = (F.col(c).cast("double") for c in ("tp", "fp", "tn", "fn"))
     precision = F.try_divide(tp, tp + fp)
     recall = F.try_divide(tp, tp + fn)
-    auc = F.when((F.col("__P") > 0) & (F.col("__N") > 0), F.col("__wins") / (F.col("__P") * F.col("__N")))
+    auc = F.when((auc_parts["P"] > 0) & (auc_parts["N"] > 0), auc_parts["wins"] / (auc_parts["P"] * auc_parts["N"]))
     quality = F.when(auc > AUC_QUALITY[0][0], AUC_QUALITY[0][1])
     for bound, lab in AUC_QUALITY[1:]:
         quality = quality.when(auc > bound, lab)
-    return counts.crossJoin(auc_parts).select(
+    return counts.select(
         "tp",
         "fp",
         "tn",

@@ -15,8 +15,8 @@ from loanlens.functions.exprs import compact_amount, fixed_decimals, ratio_pct,
 def dashboard_kpis(loans: DataFrame, customers: DataFrame, summary: DataFrame) -> DataFrame:
     """Portfolio value, mean monthly approval rate, mean health and active customers.
 
-    Each figure is a one-row aggregate of its own table; the three rows are
-    joined side by side. Display strings round the exact values half away
+    Each figure is a one-row aggregate of its own table, brought together
+    as scalar subqueries. Display strings round the exact values half away
     from zero.
     """
     loan_kpis = loans.agg(
@@ -30,11 +30,13 @@ def dashboard_kpis(loans: DataFrame, customers: DataFrame, summary: DataFrame) -
         .select(ratio_pct("p", "a").alias("rate"))
     )
     rate_kpi = monthly.agg(
-        F.sum("rate").cast("decimal(20,1)").alias("__rate_sum"), F.count("rate").cast("decimal(20,0)").alias("__rate_n")
-    )
-    customer_kpi = customers.agg(F.count_if(F.col("total_loans") > 0).alias("active_customers"))
-    row = loan_kpis.crossJoin(rate_kpi).crossJoin(customer_kpi)
-    exact_rate = F.try_divide(F.col("__rate_sum"), F.col("__rate_n"))
+        F.struct(
+            F.sum("rate").cast("decimal(20,1)").alias("total"), F.count("rate").cast("decimal(20,0)").alias("n")
+        )
+    ).scalar()
+    active = customers.agg(F.count_if(F.col("total_loans") > 0)).scalar()
+    row = loan_kpis.withColumn("active_customers", active)
+    exact_rate = F.try_divide(rate_kpi["total"], rate_kpi["n"])
     exact_health = F.try_divide(F.col("__health_sum"), F.col("__health_n"))
     return row.select(
         "total_portfolio_value",

@@ -77,19 +77,22 @@ SCAN_COLUMNS = [
 def graded_loans(loans: DataFrame, customers: DataFrame, rules: WarningRules = WarningRules()) -> DataFrame:
     """Every loan row with its customer's name and industry and a severity (NULL if unflagged).
 
-    The mean loan amount is one global aggregate joined back as a single
-    row; the amount test cross-multiplies (amount x n > sum) so it is exact.
+    The mean loan amount is one global aggregate used as a scalar
+    subquery; the amount test cross-multiplies (amount x n > sum) so it is
+    exact.
     """
     mean = loans.agg(
-        F.sum("loan_amount").cast("decimal(25,2)").alias("__sum"),
-        F.count("loan_amount").cast("decimal(20,0)").alias("__n"),
-    )
+        F.struct(
+            F.sum("loan_amount").cast("decimal(25,2)").alias("total"),
+            F.count("loan_amount").cast("decimal(20,0)").alias("n"),
+        )
+    ).scalar()
     cust = customers.select(F.col("customer_id").alias("__cid"), "business_name", "industry")
-    joined = loans.join(cust, loans["customer_id"] == cust["__cid"], "left").crossJoin(F.broadcast(mean))
+    joined = loans.join(cust, loans["customer_id"] == cust["__cid"], "left")
     h = F.col("payment_health_score")
     late = F.col("late_payment_count")
     ratio = F.col("repayment_ratio")
-    above_mean = F.col("loan_amount") * F.col("__n") > F.col("__sum")
+    above_mean = F.col("loan_amount") * mean["n"] > mean["total"]
     critical = (h < rules.critical_health_below) | (late >= rules.critical_late_at_least) | (
         ratio < rules.critical_ratio_below
     )
@@ -104,7 +107,7 @@ def graded_loans(loans: DataFrame, customers: DataFrame, rules: WarningRules = W
         | (F.col("risk_tier").isin(*HIGH_RISK_TIERS) & above_mean)
     )
     severity = F.when(critical, "Critical").when(warning, "Warning").when(watch, "Watch")
-    return joined.withColumn("severity", severity).drop("__cid", "__sum", "__n")
+    return joined.withColumn("severity", severity).drop("__cid")
 
 
 def early_warning_scan(loans: DataFrame, customers: DataFrame, rules: WarningRules = WarningRules()) -> DataFrame:
@@ -135,17 +138,16 @@ def early_warning_summary(flags: DataFrame, loans: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("customers"),
         F.sum("loan_amount").cast("decimal(25,2)").alias("exposure"),
     )
-    total = loans.agg(F.count(F.lit(1)).alias("__all"))
+    total = loans.agg(F.count(F.lit(1))).scalar()
     return (
         stats.join(per_industry, "severity", "left")
-        .crossJoin(F.broadcast(total))
         .select(
             "severity",
             "loans",
             "customers",
             "exposure",
             "top_industry",
-            ratio_pct("loans", "__all").alias("portfolio_share_pct"),
+            ratio_pct("loans", total).alias("portfolio_share_pct"),
         )
         .orderBy(severity_order())
     )
@@ -186,15 +188,17 @@ def early_warning_patterns(graded: DataFrame) -> DataFrame:
         F.count_if("__flagged").alias("flagged_loans"), F.count(F.lit(1)).alias("portfolio_loans")
     )
     totals = graded.agg(
-        F.count_if(F.col("severity").isNotNull()).alias("__flagged_all"), F.count(F.lit(1)).alias("__all")
-    )
-    out = counts.crossJoin(F.broadcast(totals)).select(
+        F.struct(
+            F.count_if(F.col("severity").isNotNull()).alias("flagged"), F.count(F.lit(1)).alias("all")
+        )
+    ).scalar()
+    out = counts.select(
         "dimension",
         "value",
         "flagged_loans",
         "portfolio_loans",
-        ratio_pct("flagged_loans", "__flagged_all").alias("flagged_share_pct"),
-        ratio_pct("portfolio_loans", "__all").alias("portfolio_share_pct"),
+        ratio_pct("flagged_loans", totals["flagged"]).alias("flagged_share_pct"),
+        ratio_pct("portfolio_loans", totals["all"]).alias("portfolio_share_pct"),
     )
     return out.withColumn(
         "over_representation", (F.col("flagged_share_pct") - F.col("portfolio_share_pct")).cast("decimal(5,1)")

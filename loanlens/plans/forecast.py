@@ -35,8 +35,19 @@ MAPE_QUALITY = [(10, "Excellent"), (25, "Good"), (50, "Fair")]
 MAPE_WORST = "Weak"
 
 
+# Key of the single series when a forecast is not split by any column.
+SERIES_KEY = "__series"
+
+
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    return left.join(right, list(keys), how) if keys else left.crossJoin(right)
+    return left.join(right, list(keys), how)
+
+
+def _keyed(series: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Gives an unsplit series a key of its own, so every step joins on a key."""
+    if keys:
+        return series, list(keys)
+    return series.withColumn(SERIES_KEY, F.lit("all")), [SERIES_KEY]
 
 
 def month_index(ts: Column) -> Column:
@@ -200,9 +211,11 @@ def forecast(model: DataFrame, keys: Sequence[str], periods: int = DEFAULT_PERIO
 
 def fit_and_forecast(series: DataFrame, keys: Sequence[str], periods: int = DEFAULT_PERIODS) -> DataFrame:
     """Fills gaps, fits every key and forecasts ``periods`` months ahead."""
-    filled = fill_months(series, keys)
-    model = with_sigma(fit(filled, keys), filled, keys)
-    return forecast(model, keys, periods)
+    keyed, ks = _keyed(series, keys)
+    filled = fill_months(keyed, ks)
+    model = with_sigma(fit(filled, ks), filled, ks)
+    out = forecast(model, ks, periods)
+    return out if keys else out.drop(SERIES_KEY)
 
 
 def demand_forecast(input_series: DataFrame, periods: int = DEFAULT_PERIODS) -> DataFrame:
@@ -232,6 +245,8 @@ def backtest_errors(series: DataFrame, keys: Sequence[str], cutoffs: int = BACKT
 
     Cutoffs become an extra key, so every refit runs in the same job.
     """
+    unsplit = not keys
+    series, keys = _keyed(series, keys)
     filled = fill_months(series, keys)
     t = month_index(F.col("month"))
     last = filled.groupBy(*keys).agg(F.max(t).alias("__last"), F.min(t).alias("__first"))
@@ -242,9 +257,10 @@ def backtest_errors(series: DataFrame, keys: Sequence[str], cutoffs: int = BACKT
     model = with_sigma(fit(train, fkeys), train, fkeys)
     predicted = forecast(model, fkeys, 1)
     actual = filled.select(*keys, "month", "y")
-    return predicted.join(actual, [*keys, "month"]).select(
+    errors = predicted.join(actual, [*keys, "month"]).select(
         *keys, "month", "y", "forecast", (F.col("y") - F.col("forecast")).alias("error")
     )
+    return errors.drop(SERIES_KEY) if unsplit else errors
 
 
 def forecast_metrics(input_series: DataFrame) -> DataFrame:
@@ -278,8 +294,7 @@ def forecast_summary(input_series: DataFrame, forecast_rows: DataFrame, recent_m
     recent = input_series.orderBy(F.col("month").desc()).limit(recent_months).agg(
         F.avg("total_applications").alias("recent_avg")
     )
-    ahead = forecast_rows.agg(F.avg("forecast").alias("forecast_avg"))
-    row = recent.crossJoin(ahead)
+    row = recent.withColumn("forecast_avg", forecast_rows.agg(F.avg("forecast")).scalar())
     r, f = F.col("recent_avg"), F.col("forecast_avg")
     change = F.when(r != 0, F.round((f / r - 1.0) * 100.0, 1))
     direction = F.when(f > r, "increasing").when(f < r, "decreasing").otherwise("stable")

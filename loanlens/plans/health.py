@@ -50,30 +50,28 @@ def health_kpis(loans: DataFrame, customers: DataFrame, summary: DataFrame, as_o
     in_current = month == current
     in_trailing = (month >= trailing_start) & (month < current)
     approvals = summary.agg(
-        F.sum(F.when(in_current, F.col("total_approvals"))).alias("__cur_p"),
-        F.sum(F.when(in_current, F.col("total_applications"))).alias("__cur_a"),
-        F.sum(F.when(in_trailing, F.col("total_approvals"))).alias("__tr_p"),
-        F.sum(F.when(in_trailing, F.col("total_applications"))).alias("__tr_a"),
-    )
+        F.struct(
+            F.sum(F.when(in_current, F.col("total_approvals"))).alias("cur_p"),
+            F.sum(F.when(in_current, F.col("total_applications"))).alias("cur_a"),
+            F.sum(F.when(in_trailing, F.col("total_approvals"))).alias("tr_p"),
+            F.sum(F.when(in_trailing, F.col("total_applications"))).alias("tr_a"),
+        )
+    ).scalar()
     loan_kpis = loans.agg(
         F.sum("loan_amount").cast("decimal(25,2)").alias("total_portfolio_value"),
         F.count_if(is_delinquent()).alias("__late"),
         F.count(F.lit(1)).alias("__loans"),
         F.avg("payment_health_score").cast("double").alias("avg_payment_health"),
     )
-    active = customers.agg(F.count_if(F.col("total_loans") > 0).alias("active_customers"))
-    return (
-        loan_kpis.crossJoin(active)
-        .crossJoin(approvals)
-        .select(
-            current.alias("as_of_month"),
-            "total_portfolio_value",
-            "active_customers",
-            ratio_pct("__cur_p", "__cur_a").alias("current_approval_rate"),
-            ratio_pct("__tr_p", "__tr_a").alias("trailing_approval_rate"),
-            ratio_pct("__late", "__loans").alias("delinquency_rate"),
-            "avg_payment_health",
-        )
+    active = customers.agg(F.count_if(F.col("total_loans") > 0)).scalar()
+    return loan_kpis.select(
+        current.alias("as_of_month"),
+        "total_portfolio_value",
+        active.alias("active_customers"),
+        ratio_pct(approvals["cur_p"], approvals["cur_a"]).alias("current_approval_rate"),
+        ratio_pct(approvals["tr_p"], approvals["tr_a"]).alias("trailing_approval_rate"),
+        ratio_pct("__late", "__loans").alias("delinquency_rate"),
+        "avg_payment_health",
     )
 
 
@@ -165,7 +163,7 @@ def concentration_risk(loans: DataFrame, customers: DataFrame, rules: HealthRule
     per_customer = loans.groupBy("customer_id", "loan_product").agg(F.sum("loan_amount").alias("loan_amount"))
     cust = customers.select(F.col("customer_id").alias("__cid"), "industry", "state")
     enriched = per_customer.join(cust, per_customer["customer_id"] == cust["__cid"], "left")
-    total = loans.agg(F.sum("loan_amount").alias("__total"))
+    total = loans.agg(F.sum("loan_amount")).scalar()
     pairs = F.array(
         F.struct(F.lit("industry").alias("dimension"), F.col("industry").alias("value"), F.col("loan_amount").alias("amt")),
         F.struct(F.lit("state").alias("dimension"), F.col("state").alias("value"), F.col("loan_amount").alias("amt")),
@@ -196,9 +194,9 @@ def concentration_risk(loans: DataFrame, customers: DataFrame, rules: HealthRule
             F.lit(1).alias("rank"),
         )
     )
-    rows = segments.unionByName(top_ranked).unionByName(top3).crossJoin(F.broadcast(total))
+    rows = segments.unionByName(top_ranked).unionByName(top3)
     exposure = F.col("exposure")
-    t = F.col("__total")
+    t = total
     share = F.round(F.try_divide(exposure * F.lit(100).cast("decimal(3,0)"), t), 2).cast("decimal(5,2)")
 
     def over(pct: int) -> Column:
@@ -275,8 +273,14 @@ def portfolio_health_check(
         F.count_if(F.col("payment_health_score") < rules.poor_health_below).alias("__poor"),
         F.count(F.lit(1)).alias("__n"),
     )
-    flags = concentration.agg(F.count_if("flagged").alias("concentration_flags"))
-    row = kpis.select("total_portfolio_value", "active_customers", "avg_payment_health").crossJoin(counts).crossJoin(flags)
+    flags = concentration.agg(F.count_if("flagged")).scalar()
+    row = counts.select(
+        "__late",
+        "__poor",
+        "__n",
+        flags.alias("concentration_flags"),
+        kpis.select(F.struct("total_portfolio_value", "active_customers", "avg_payment_health")).scalar().alias("__k"),
+    ).select("*", "__k.*")
     late, poor, n = F.col("__late"), F.col("__poor"), F.col("__n")
     concern = (late * 100 > n * rules.concern_delinquency_above) | (poor * 100 > n * rules.concern_poor_health_share_above)
     watch = (late * 100 >= n * rules.watch_delinquency_at_least) | (F.col("concentration_flags") > 0)

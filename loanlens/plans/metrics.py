@@ -202,7 +202,9 @@ def metric_query(
 
     def merge(left: DataFrame, right: DataFrame) -> DataFrame:
         if not dim_cols:
-            return left.crossJoin(right)
+            # Both sides are one-row totals: attach the right one as a scalar subquery.
+            packed = right.select(F.struct(*right.columns)).scalar()
+            return left.select("*", *[packed[c].alias(c) for c in right.columns])
         cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in dim_cols])
         joined = left.join(right, cond, "full")
         keys = [F.coalesce(left[c], right[c]).alias(c) for c in dim_cols]

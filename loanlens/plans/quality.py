@@ -40,9 +40,9 @@ def filter_reconciliation(raw: Mapping[str, DataFrame], silver: Mapping[str, Dat
         ("Transactions", raw["raw_transactions"], silver["silver_transactions"]),
     ]
     parts = [
-        r.agg(F.count(F.lit(1)).alias("raw_count"))
-        .crossJoin(s.agg(F.count(F.lit(1)).alias("silver_count")))
-        .select(F.lit(name).alias("table_name"), "raw_count", "silver_count")
+        r.agg(F.count(F.lit(1)).alias("raw_count")).select(
+            F.lit(name).alias("table_name"), "raw_count", s.agg(F.count(F.lit(1))).scalar().alias("silver_count")
+        )
         for name, r, s in pairs
     ]
     out = reduce(DataFrame.unionByName, parts)

@@ -162,11 +162,12 @@ def exposed_unhealthy_customers(customers: DataFrame, min_exposure: float | None
         chosen = unhealthy.where(F.col("total_exposure") > F.lit(min_exposure))
     else:
         mean = active.agg(
-            F.sum("total_exposure").cast("decimal(35,2)").alias("__sum"), F.count(F.lit(1)).alias("__n")
-        )
-        chosen = unhealthy.crossJoin(F.broadcast(mean)).where(
-            F.col("total_exposure") * F.col("__n").cast("decimal(20,0)") > F.col("__sum")
-        )
+            F.struct(
+                F.sum("total_exposure").cast("decimal(35,2)").alias("total"),
+                F.count(F.lit(1)).cast("decimal(20,0)").alias("n"),
+            )
+        ).scalar()
+        chosen = unhealthy.where(F.col("total_exposure") * mean["n"] > mean["total"])
     return chosen.select(
         "customer_id",
         "business_name",
