@@ -16,9 +16,12 @@ from loanlens.plans.layers import (
     SILVER_TABLES,
     build_layers,
     forget_shared_layers,
+    invalidate_manifest,
     publish_layers,
     remember_layers,
     shared_layers,
+    source_fingerprint,
+    write_manifest,
 )
 from loanlens.sources.raw import read_raw_lending, read_source
 from loanlens.sources.schemas import RAW_LENDING_TABLES
@@ -41,9 +44,12 @@ def load_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 def _write_one(spark: SparkSession, source_dir: str, layer: str, name: str) -> DataFrame:
     layers = build_layers(read_raw_lending(spark, source_dir))
     # The session's shared build may be reading the published files that
-    # are about to be replaced; it is rebuilt on next use.
+    # are about to be replaced; it is rebuilt on next use, and the published
+    # build stops counting as current until the next full publish.
     forget_shared_layers(spark, source_dir)
-    return store_for(spark, source_dir).write(layers.table(name), layer, name, PARTITIONING.get(name))
+    store = store_for(spark, source_dir)
+    invalidate_manifest(spark, store)
+    return store.write(layers.table(name), layer, name, PARTITIONING.get(name))
 
 
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -84,8 +90,16 @@ def publish_lending_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     row count of every written table.
     """
     forget_shared_layers(spark, source_dir)
-    written = publish_layers(read_raw_lending(spark, source_dir), store_for(spark, source_dir))
-    # Later reports in this session read the published tables.
+    store = store_for(spark, source_dir)
+    invalidate_manifest(spark, store)
+    # Fingerprint of the raw files as they are before the build: one row per raw table.
+    recorded = spark.createDataFrame(
+        sorted(source_fingerprint(spark, source_dir).collect()),
+        "table_name string, files bigint, digest decimal(38,0), rules string",
+    )
+    written = publish_layers(read_raw_lending(spark, source_dir), store)
+    write_manifest(store, recorded)
+    # Later reports, in this session or a new one, read the published tables.
     remember_layers(spark, source_dir, written)
     tables = [("silver", n, written.table(n)) for n in SILVER_TABLES]
     tables += [("gold", n, written.table(n)) for n in GOLD_TABLES]

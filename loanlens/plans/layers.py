@@ -14,11 +14,13 @@ import threading
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanlens.plans import gold, silver
 from loanlens.session import application_id, ensure_checkpoint_dir
-from loanlens.sources.raw import RawLending, read_raw_lending
-from loanlens.sources.store import TableStore
+from loanlens.sources.raw import RawLending, read_raw_lending, source_path
+from loanlens.sources.schemas import RAW_LENDING_TABLES, SOURCE_SCHEMAS
+from loanlens.sources.store import TableStore, store_for
 
 SILVER_TABLES = ("silver_customers", "silver_loan_applications", "silver_transactions")
 GOLD_TABLES = ("gold_loan_performance", "gold_customer_360", "gold_portfolio_summary")
@@ -27,6 +29,10 @@ GOLD_TABLES = ("gold_loan_performance", "gold_customer_360", "gold_portfolio_sum
 # partitioned by month so month-range readers prune whole folders.
 PARTITIONING: dict[str, list[str]] = {"silver_transactions": ["transaction_month"]}
 
+# Version of the layer rules; a published build made under other rules is not reused.
+BUILD_RULES = "layers-1"
+MANIFEST = ("_build", "manifest")
+
 
 @dataclass(frozen=True)
 class LendingLayers:
@@ -95,17 +101,85 @@ def _session_key(spark: SparkSession, source_dir: str) -> tuple[str, str]:
 
 
 def shared_layers(spark: SparkSession, source_dir: str) -> LendingLayers:
-    """The materialised build for ``source_dir``, made once per Spark session."""
+    """The build for ``source_dir`` that reports read, made once per Spark session.
+
+    Published tables are reused when their manifest matches the current raw
+    files and rules; otherwise the layers are built from the raw tables and
+    checkpointed.
+    """
     key = _session_key(spark, source_dir)
     with _LOCK:
         layers = _SHARED.get(key)
         if layers is None:
-            ensure_checkpoint_dir(spark)
-            layers = materialised_layers(read_raw_lending(spark, source_dir))
+            store = store_for(spark, source_dir)
+            layers = published_if_current(spark, source_dir, store)
+            if layers is None:
+                ensure_checkpoint_dir(spark)
+                layers = materialised_layers(read_raw_lending(spark, source_dir))
             _SHARED[key] = layers
         return layers
 
 
+def source_fingerprint(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw table: file count and an order-free hash of (path, size, modification time).
+
+    Computed from the files' metadata columns by Spark, so it scales with
+    the number of files and moves one row per table to the caller.
+    """
+    parts = []
+    for table in RAW_LENDING_TABLES:
+        files = (
+            spark.read.schema(SOURCE_SCHEMAS[table])
+            .parquet(source_path(source_dir, table))
+            .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+            .distinct()
+        )
+        digest = F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(20,0)")
+        parts.append(
+            files.agg(
+                F.count(F.lit(1)).alias("files"), F.sum(digest).cast("decimal(38,0)").alias("digest")
+            ).select(F.lit(table).alias("table_name"), "files", "digest", F.lit(BUILD_RULES).alias("rules"))
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _fingerprint_rows(df: DataFrame) -> set[tuple]:
+    # One row per raw table: four rows at most.
+    return {tuple(r) for r in df.select("table_name", "files", "digest", "rules").collect()}
+
+
+def published_if_current(spark: SparkSession, source_dir: str, store: TableStore) -> LendingLayers | None:
+    """The published tables, when their manifest matches the current raw files and rules."""
+    manifest = store.try_read(spark, *MANIFEST)
+    if manifest is None:
+        return None
+    recorded = _fingerprint_rows(manifest)
+    if not recorded or recorded != _fingerprint_rows(source_fingerprint(spark, source_dir)):
+        return None
+    tables = {}
+    for layer, names in (("silver", SILVER_TABLES), ("gold", GOLD_TABLES)):
+        for name in names:
+            table = store.try_read(spark, layer, name)
+            if table is None:
+                return None
+            tables[name] = table
+    return LendingLayers(**tables)
+
+
+def write_manifest(store: TableStore, fingerprint: DataFrame) -> None:
+    """Records which raw files and rules the published tables were built from."""
+    store.write(fingerprint, *MANIFEST)
+
+
+def invalidate_manifest(spark: SparkSession, store: TableStore) -> None:
+    """Marks the published build as not reusable (before a table of it is rewritten)."""
+    empty = spark.createDataFrame([], "table_name string, files bigint, digest decimal(38,0), rules string")
+    store.write(empty, *MANIFEST)
+
+
 def forget_shared_layers(spark: SparkSession | None = None, source_dir: str | None = None) -> None:
     """Drops memoised builds: all of them, or the one of ``spark`` and ``source_dir``."""
     with _LOCK:

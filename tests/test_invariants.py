@@ -75,3 +75,31 @@ def test_percentages_and_means_round_half_up_exactly(spark):
     money = spark.createDataFrame([(a,) for a in amounts], "amount decimal(15,2)")
     (mean,) = money.agg(mean_exact("amount", 2, 17, "decimal(25,2)").alias("m")).first()
     assert mean == _half_up(Fraction(sum(amounts)) / len(amounts), 2)
+
+
+def test_published_build_is_reused_only_while_raw_files_are_unchanged(spark, small_dir, tmp_path):
+    import shutil
+
+    from loanlens.plans import layers as layer_plans
+    from loanlens.sources.schemas import RAW_LENDING_TABLES
+
+    source = tmp_path / "source"
+    source.mkdir()
+    for table in RAW_LENDING_TABLES:
+        shutil.copy(f"{small_dir}/{table}.parquet", source / f"{table}.parquet")
+    pipeline.publish_lending_layers(spark, str(source)).collect()
+    store = store_for(spark, str(source))
+    reused = layer_plans.published_if_current(spark, str(source), store)
+    assert reused is not None
+    assert _rows(reused.gold_customer_360) == _rows(build_layers(read_raw_lending(spark, str(source))).gold_customer_360)
+    # A changed raw file (new content, new size and time) makes the build stale.
+    rewritten = tmp_path / "rewritten"
+    spark.read.parquet(f"{small_dir}/raw_customers.parquet").limit(5).coalesce(1).write.parquet(str(rewritten))
+    (part,) = [p for p in rewritten.iterdir() if p.name.endswith(".parquet")]
+    shutil.copy(part, source / "raw_customers.parquet")
+    assert layer_plans.published_if_current(spark, str(source), store) is None
+    # Rewriting one table on its own also stops the published build from counting as current.
+    pipeline.publish_lending_layers(spark, str(source)).collect()
+    assert layer_plans.published_if_current(spark, str(source), store) is not None
+    pipeline.gold_customer_360(spark, str(source)).collect()
+    assert layer_plans.published_if_current(spark, str(source), store) is None
