@@ -13,7 +13,9 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,6 +100,11 @@ class ClassifierSettings:
     max_depth: int = 4
     step_size: float = 0.1
     seed: int = 42
+    # With ``tune``, depth and iterations are chosen from these grids by AUC
+    # on a validation split of the training rows.
+    tune: bool = False
+    depth_grid: tuple[int, ...] = (3, 5)
+    iter_grid: tuple[int, ...] = (10, 20)
 
 
 def _with_class_weight(train: DataFrame) -> DataFrame:
@@ -140,7 +147,25 @@ def train_default_model(train_set: DataFrame, settings: ClassifierSettings = Cla
     """Fits the default model on the training side of the split."""
     train = prepare(train_set.where(~in_holdout()))
     train = _with_class_weight(train.withColumn(LABEL, F.col(LABEL).cast("double")))
-    return default_pipeline(settings).fit(train)
+    pipeline = default_pipeline(settings)
+    if not settings.tune:
+        return pipeline.fit(train)
+    booster = pipeline.getStages()[-1]
+    grid = (
+        ParamGridBuilder()
+        .addGrid(booster.maxDepth, list(settings.depth_grid))
+        .addGrid(booster.maxIter, list(settings.iter_grid))
+        .build()
+    )
+    search = TrainValidationSplit(
+        estimator=pipeline,
+        estimatorParamMaps=grid,
+        evaluator=BinaryClassificationEvaluator(labelCol=LABEL, metricName="areaUnderROC"),
+        trainRatio=0.8,
+        seed=settings.seed,
+        parallelism=2,
+    )
+    return search.fit(train).bestModel
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

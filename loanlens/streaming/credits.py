@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.exprs import hour_floor_utc
 from loanlens.sources.store import store_for
-from loanlens.streaming.transactions import source_stream
+from loanlens.streaming.transactions import MAX_FILES_PER_BATCH, source_stream
 
 
 def hourly_credit_state(metering_stream: DataFrame) -> DataFrame:
@@ -58,5 +58,6 @@ def stream_hourly_credits(spark: SparkSession, source_dir: str) -> DataFrame:
     store = store_for(spark, source_dir)
     sink = store.path("stream", "hourly_credits")
     checkpoint = store.path("_checkpoints", "stream_hourly_credits")
-    run_hourly_credits_stream(source_stream(spark, source_dir, "metering_history"), sink, checkpoint)
+    stream = source_stream(spark, source_dir, "metering_history", max_files_per_trigger=MAX_FILES_PER_BATCH)
+    run_hourly_credits_stream(stream, sink, checkpoint)
     return spark.read.parquet(sink).orderBy("hour", "warehouse_name")

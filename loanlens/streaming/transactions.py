@@ -18,6 +18,9 @@ from loanlens.plans.silver import silver_transactions
 from loanlens.sources.schemas import SOURCE_SCHEMAS
 from loanlens.sources.store import store_for
 
+# Bounds each micro-batch when a large backlog of landed files is caught up.
+MAX_FILES_PER_BATCH = 1000
+
 
 def source_stream(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A source table as a file stream with its declared schema.
@@ -56,5 +59,6 @@ def stream_silver_transactions(spark: SparkSession, source_dir: str) -> DataFram
     store = store_for(spark, source_dir)
     sink = store.path("silver_stream", "silver_transactions")
     checkpoint = store.path("_checkpoints", "stream_silver_transactions")
-    run_silver_transactions_stream(source_stream(spark, source_dir, "raw_transactions"), sink, checkpoint)
+    stream = source_stream(spark, source_dir, "raw_transactions", max_files_per_trigger=MAX_FILES_PER_BATCH)
+    run_silver_transactions_stream(stream, sink, checkpoint)
     return spark.read.parquet(sink)

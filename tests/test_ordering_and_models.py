@@ -96,3 +96,13 @@ def test_multiclass_metrics_match_evaluator(spark):
     for name, value in got.items():
         expected = MulticlassClassificationEvaluator(metricName=name).evaluate(df)
         assert value == pytest.approx(expected, abs=1e-12), name
+
+
+def test_tuned_classifier_picks_from_the_grid(spark):
+    train = _planted(spark, n=800)
+    settings = classify.ClassifierSettings(tune=True, depth_grid=(2, 3), iter_grid=(5,))
+    model = classify.train_default_model(train, settings)
+    booster = model.stages[-1]
+    assert booster.getOrDefault("maxDepth") in (2, 3) and booster.getNumTrees == 5
+    metrics = {r.metric: r.value for r in classify.holdout_metrics(model, train).collect()}
+    assert metrics["auc"] >= 0.7
