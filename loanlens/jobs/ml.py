@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -95,10 +96,13 @@ def fit_and_save_default_model(spark: SparkSession, source_dir: str, name: str =
 
 def load_default_model(spark: SparkSession, source_dir: str, name: str = DEFAULT_MODEL_NAME) -> PipelineModel:
     """The saved model, trained and saved first when none exists yet."""
+    path = model_path(spark, source_dir, name)
     try:
-        return PipelineModel.load(model_path(spark, source_dir, name))
-    except Exception:
+        # A saved pipeline always has a metadata folder; its absence means no model yet.
+        spark.read.text(f"{path}/metadata")
+    except AnalysisException:
         return fit_and_save_default_model(spark, source_dir, name)
+    return PipelineModel.load(path)
 
 
 def train_default_model(spark: SparkSession, source_dir: str) -> DataFrame:
