@@ -96,15 +96,16 @@ def health_trends(
 ) -> DataFrame:
     """Month-over-month change and direction of volume, approval rate and delinquency.
 
-    The calendar is the ``months`` months ending with ``as_of``'s month;
-    months without applications count 0 applications and NULL rates.
+    The calendar is the ``months`` months ending with ``as_of``'s month,
+    plus the month before them so the first month's change has a previous
+    value; months without applications count 0 applications and NULL rates.
     Delinquency is by origination month. Windows here run over the
     calendar (a handful of rows), never over table rows.
     """
     spark = summary.sparkSession
     end = _month(as_of)
     calendar = spark.range(1).select(
-        F.posexplode(F.sequence(F.add_months(end, -(months - 1)), end, F.expr("interval 1 month"))).alias(
+        F.posexplode(F.sequence(F.add_months(end, -months), end, F.expr("interval 1 month"))).alias(
             "__pos", "month"
         )
     )
@@ -130,15 +131,21 @@ def health_trends(
         "__loans",
     )
     order = Window.orderBy("__pos")
+    changes = base.select(
+        "*",
+        (F.col("applications") - F.lag("applications").over(order)).alias("applications_change"),
+        (F.col("__approval") - F.lag("__approval").over(order)).alias("approval_rate_change"),
+        (F.col("__delinq") - F.lag("__delinq").over(order)).alias("delinquency_rate_change"),
+    ).where(F.col("__pos") > 0)
     tol = rules.trend_tolerance
-    return base.select(
+    return changes.select(
         "month",
         "applications",
         ratio_pct("__appr", "__apps").alias("approval_rate"),
         ratio_pct("__late", "__loans").alias("delinquency_rate"),
-        (F.col("applications") - F.lag("applications").over(order)).alias("applications_change"),
-        (F.col("__approval") - F.lag("__approval").over(order)).alias("approval_rate_change"),
-        (F.col("__delinq") - F.lag("__delinq").over(order)).alias("delinquency_rate_change"),
+        "applications_change",
+        "approval_rate_change",
+        "delinquency_rate_change",
         _direction("applications", tol).alias("volume_direction"),
         _direction("__approval", tol).alias("approval_direction"),
         _direction("__delinq", tol).alias("delinquency_direction"),

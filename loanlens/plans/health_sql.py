@@ -41,7 +41,7 @@ HEALTH_TRENDS_SQL = layers_query(
     f"""
 , calendar AS (
     SELECT CAST(m AS DATE) AS month, CAST(row_number() OVER (ORDER BY m) - 1 AS INTEGER) AS pos
-    FROM range(TIMESTAMP '2023-07-01', TIMESTAMP '2024-07-01', INTERVAL 1 MONTH) AS t(m)
+    FROM range(TIMESTAMP '2023-06-01', TIMESTAMP '2024-07-01', INTERVAL 1 MONTH) AS t(m)
 ),
 monthly AS (
     SELECT application_month AS month, sum(total_applications) AS apps, sum(total_approvals) AS appr
@@ -58,20 +58,25 @@ base AS (
            CASE WHEN coalesce(d.n, 0) = 0 THEN NULL ELSE CAST(d.late AS DOUBLE) * 100.0 / d.n END AS dr
     FROM calendar c LEFT JOIN monthly m ON c.month = m.month LEFT JOIN delinq d ON c.month = d.month
 ),
+with_changes AS (
+    SELECT *, applications - lag(applications) OVER (ORDER BY pos) AS applications_change,
+           ar - lag(ar) OVER (ORDER BY pos) AS approval_rate_change,
+           dr - lag(dr) OVER (ORDER BY pos) AS delinquency_rate_change
+    FROM base
+),
+window_months AS (SELECT * FROM with_changes WHERE pos > 0),
 directions AS (
     SELECT regr_slope(applications, pos) / avg(applications) AS v1, count(applications) AS c1,
            regr_slope(ar, pos) / avg(ar) AS v2, count(ar) AS c2,
            regr_slope(dr, pos) / avg(dr) AS v3, count(dr) AS c3
-    FROM base
+    FROM window_months
 )
 SELECT month, applications, {pct("appr", "apps")} AS approval_rate, {pct("late", "n")} AS delinquency_rate,
-       applications - lag(applications) OVER (ORDER BY pos) AS applications_change,
-       ar - lag(ar) OVER (ORDER BY pos) AS approval_rate_change,
-       dr - lag(dr) OVER (ORDER BY pos) AS delinquency_rate_change,
+       applications_change, approval_rate_change, delinquency_rate_change,
        {_direction("v1", "c1")} AS volume_direction,
        {_direction("v2", "c2")} AS approval_direction,
        {_direction("v3", "c3")} AS delinquency_direction
-FROM base, directions
+FROM window_months, directions
 """
 )
 
