@@ -17,6 +17,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -147,7 +148,16 @@ def train_default_model(train_set: DataFrame, settings: ClassifierSettings = Cla
     """Fits the default model on the training side of the split."""
     train = prepare(train_set.where(~in_holdout()))
     train = _with_class_weight(train.withColumn(LABEL, F.col(LABEL).cast("double")))
-    pipeline = default_pipeline(settings)
+    # The indexer, the imputer and every boosting round read the training
+    # rows again; keep them instead of re-deriving them from the raw feed.
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _fit(default_pipeline(settings), train, settings)
+    finally:
+        train.unpersist()
+
+
+def _fit(pipeline: Pipeline, train: DataFrame, settings: ClassifierSettings) -> PipelineModel:
     if not settings.tune:
         return pipeline.fit(train)
     booster = pipeline.getStages()[-1]
@@ -241,7 +251,7 @@ def binary_metrics(scored: DataFrame, label: str, probability: str, threshold: f
 
 def holdout_metrics(model: PipelineModel, train_set: DataFrame) -> DataFrame:
     """Accuracy, precision, recall, F1 and AUC on the holdout side, as (metric, value) rows."""
-    holdout = score(model, train_set.where(in_holdout()))
+    holdout = score(model, train_set.where(in_holdout())).select(LABEL, "probability_1")
     m = binary_metrics(holdout, LABEL, "probability_1")
     return m.select(
         F.explode(
