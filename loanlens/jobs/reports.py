@@ -216,3 +216,9 @@ def vintage_delinquency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cumulative delinquency by origination month and months on book."""
     layers = _layers(spark, source_dir)
     return vintage.vintage_delinquency(layers.gold_loan_performance, layers.silver_transactions)
+
+
+def exposure_trend_by_risk_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New and cumulative exposure per origination month and customer risk category."""
+    layers = _layers(spark, source_dir)
+    return vintage.exposure_trend_by_risk_category(layers.gold_loan_performance, layers.gold_customer_360)

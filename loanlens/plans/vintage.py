@@ -1,6 +1,7 @@
-"""Vintage (cohort) delinquency: how fast each origination month's loans turn delinquent.
+"""Origination-month views of the book: vintage delinquency and exposure trend.
 
-For every origination month and every month on book from 0 up to the
+Vintage (cohort) delinquency shows how fast each origination month's loans
+turn delinquent. For every origination month and every month on book from 0 up to the
 as-of month, the share of that cohort's loan rows whose first late fee came
 within that many months of the application date. Late fees are reduced to
 one first date per loan before the join, so a loan with many fees reaches
@@ -66,3 +67,32 @@ def vintage_delinquency(loans: DataFrame, silver_txns: DataFrame, as_of: date =
         "delinquent_loans",
         ratio_pct("delinquent_loans", "loans").alias("cumulative_delinquency_pct"),
     ).orderBy("origination_month", "months_on_book")
+
+
+def exposure_trend_by_risk_category(loans: DataFrame, customers: DataFrame) -> DataFrame:
+    """New and cumulative exposure per month of origination and customer risk category.
+
+    Loan amounts are summed per (customer, month) before customers are
+    joined, so a customer with many loans reaches the join as one row per
+    month; the running total is a window per category over its months.
+    """
+    per_customer = (
+        loans.where(F.col("application_date").isNotNull() & F.col("customer_id").isNotNull())
+        .groupBy("customer_id", month_start("application_date").alias("month"))
+        .agg(F.count(F.lit(1)).alias("__loans"), F.sum("loan_amount").alias("__amount"))
+    )
+    joined = per_customer.join(customers.select("customer_id", "customer_risk_category"), "customer_id", "inner")
+    monthly = joined.groupBy("month", "customer_risk_category").agg(
+        F.sum("__loans").cast("bigint").alias("new_loans"),
+        F.coalesce(F.sum("__amount"), F.lit(0)).cast("decimal(25,2)").alias("new_exposure"),
+    )
+    running = Window.partitionBy("customer_risk_category").orderBy("month").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return monthly.select(
+        "month",
+        "customer_risk_category",
+        "new_loans",
+        "new_exposure",
+        F.sum("new_exposure").over(running).cast("decimal(35,2)").alias("cumulative_exposure"),
+    ).orderBy("customer_risk_category", "month")

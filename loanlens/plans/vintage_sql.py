@@ -44,3 +44,20 @@ SELECT origination_month, months_on_book, loans, delinquent_loans,
 FROM running
 """
 )
+
+EXPOSURE_TREND_BY_RISK_CATEGORY_SQL = layers_query(
+    """
+, monthly AS (
+    SELECT CAST(date_trunc('month', l.application_date) AS DATE) AS month, c.customer_risk_category,
+           count(*) AS new_loans, CAST(coalesce(sum(l.loan_amount), 0) AS DECIMAL(25,2)) AS new_exposure
+    FROM gold_loan_performance l JOIN gold_customer_360 c ON l.customer_id = c.customer_id
+    WHERE l.application_date IS NOT NULL
+    GROUP BY 1, 2
+)
+SELECT month, customer_risk_category, new_loans, new_exposure,
+       CAST(sum(new_exposure) OVER (PARTITION BY customer_risk_category ORDER BY month
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(35,2))
+           AS cumulative_exposure
+FROM monthly
+"""
+)

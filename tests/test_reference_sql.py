@@ -71,6 +71,7 @@ CASES = [
     (reports.high_risk_exposure_count, questions_sql.HIGH_RISK_EXPOSURE_COUNT_SQL),
     (reports.compare_product_delinquency, questions_sql.COMPARE_PRODUCT_DELINQUENCY_SQL),
     (reports.vintage_delinquency, vintage_sql.VINTAGE_DELINQUENCY_SQL),
+    (reports.exposure_trend_by_risk_category, vintage_sql.EXPOSURE_TREND_BY_RISK_CATEGORY_SQL),
     (reports.dashboard_kpis, dashboard_sql.DASHBOARD_KPIS_SQL),
     (reports.exposure_by_industry, dashboard_sql.EXPOSURE_BY_INDUSTRY_SQL),
     (reports.risk_distribution, dashboard_sql.RISK_DISTRIBUTION_SQL),
