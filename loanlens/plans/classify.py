@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
@@ -97,15 +97,16 @@ def in_holdout(key: str = "application_id", percent: int = HOLDOUT_PERCENT) -> C
 
 @dataclass(frozen=True)
 class ClassifierSettings:
-    max_iter: int = 20
-    max_depth: int = 4
-    step_size: float = 0.1
+    """A random forest: every tree level of every tree is grown in one pass over the data."""
+
+    num_trees: int = 60
+    max_depth: int = 6
     seed: int = 42
-    # With ``tune``, depth and iterations are chosen from these grids by AUC
+    # With ``tune``, depth and tree count are chosen from these grids by AUC
     # on a validation split of the training rows.
     tune: bool = False
-    depth_grid: tuple[int, ...] = (3, 5)
-    iter_grid: tuple[int, ...] = (10, 20)
+    depth_grid: tuple[int, ...] = (4, 6, 8)
+    trees_grid: tuple[int, ...] = (30, 60)
 
 
 def _with_class_weight(train: DataFrame) -> DataFrame:
@@ -125,13 +126,12 @@ def default_pipeline(settings: ClassifierSettings = ClassifierSettings()) -> Pip
             StringIndexer(inputCols=CATEGORICAL_FEATURES, outputCols=indexed, handleInvalid="keep"),
             Imputer(inputCols=[f"__f_{c}" for c in NUMERIC_FEATURES], outputCols=imputed, strategy="median"),
             VectorAssembler(inputCols=imputed + indexed, outputCol="features"),
-            GBTClassifier(
+            RandomForestClassifier(
                 featuresCol="features",
                 labelCol=LABEL,
                 weightCol="weight",
-                maxIter=settings.max_iter,
+                numTrees=settings.num_trees,
                 maxDepth=settings.max_depth,
-                stepSize=settings.step_size,
                 seed=settings.seed,
                 maxBins=64,
             ),
@@ -160,11 +160,11 @@ def train_default_model(train_set: DataFrame, settings: ClassifierSettings = Cla
 def _fit(pipeline: Pipeline, train: DataFrame, settings: ClassifierSettings) -> PipelineModel:
     if not settings.tune:
         return pipeline.fit(train)
-    booster = pipeline.getStages()[-1]
+    forest = pipeline.getStages()[-1]
     grid = (
         ParamGridBuilder()
-        .addGrid(booster.maxDepth, list(settings.depth_grid))
-        .addGrid(booster.maxIter, list(settings.iter_grid))
+        .addGrid(forest.maxDepth, list(settings.depth_grid))
+        .addGrid(forest.numTrees, list(settings.trees_grid))
         .build()
     )
     search = TrainValidationSplit(

@@ -62,7 +62,7 @@ def _planted(spark, n=1500):
 
 def test_classifier_finds_planted_signal_and_round_trips(spark, tmp_path):
     train = _planted(spark)
-    model = classify.train_default_model(train, classify.ClassifierSettings(max_iter=10, max_depth=3))
+    model = classify.train_default_model(train, classify.ClassifierSettings(num_trees=20, max_depth=4))
     metrics = {r.metric: r.value for r in classify.holdout_metrics(model, train).collect()}
     assert metrics["auc"] >= 0.7
     assert all(v is None or 0.0 <= v <= 1.0 for v in metrics.values())
@@ -100,9 +100,9 @@ def test_multiclass_metrics_match_evaluator(spark):
 
 def test_tuned_classifier_picks_from_the_grid(spark):
     train = _planted(spark, n=800)
-    settings = classify.ClassifierSettings(tune=True, depth_grid=(2, 3), iter_grid=(5,))
+    settings = classify.ClassifierSettings(tune=True, depth_grid=(2, 3), trees_grid=(5,))
     model = classify.train_default_model(train, settings)
-    booster = model.stages[-1]
-    assert booster.getOrDefault("maxDepth") in (2, 3) and booster.getNumTrees == 5
+    forest = model.stages[-1]
+    assert forest.getOrDefault("maxDepth") in (2, 3) and forest.getNumTrees == 5
     metrics = {r.metric: r.value for r in classify.holdout_metrics(model, train).collect()}
     assert metrics["auc"] >= 0.7
