@@ -159,13 +159,16 @@ def published_if_current(spark: SparkSession, source_dir: str, store: TableStore
     recorded = _fingerprint_rows(manifest)
     if not recorded or recorded != _fingerprint_rows(source_fingerprint(spark, source_dir)):
         return None
+    # The lazy build gives each table's schema and column order; reading
+    # with it keeps partition columns in place and their types exact.
+    expected = build_layers(read_raw_lending(spark, source_dir, verify=False))
     tables = {}
     for layer, names in (("silver", SILVER_TABLES), ("gold", GOLD_TABLES)):
         for name in names:
-            table = store.try_read(spark, layer, name)
-            if table is None:
+            if store.try_read(spark, layer, name) is None:
                 return None
-            tables[name] = table
+            schema = expected.table(name).schema
+            tables[name] = spark.read.schema(schema).parquet(store.path(layer, name)).select(*schema.fieldNames())
     return LendingLayers(**tables)
 
 

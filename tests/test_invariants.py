@@ -91,7 +91,11 @@ def test_published_build_is_reused_only_while_raw_files_are_unchanged(spark, sma
     store = store_for(spark, str(source))
     reused = layer_plans.published_if_current(spark, str(source), store)
     assert reused is not None
-    assert _rows(reused.gold_customer_360) == _rows(build_layers(read_raw_lending(spark, str(source))).gold_customer_360)
+    rebuilt = build_layers(read_raw_lending(spark, str(source)))
+    for name in ("silver_transactions", "gold_customer_360"):
+        shape = [(f.name, f.dataType) for f in reused.table(name).schema.fields]
+        assert shape == [(f.name, f.dataType) for f in rebuilt.table(name).schema.fields]
+        assert _rows(reused.table(name)) == _rows(rebuilt.table(name))
     # A changed raw file (new content, new size and time) makes the build stale.
     rewritten = tmp_path / "rewritten"
     spark.read.parquet(f"{small_dir}/raw_customers.parquet").limit(5).coalesce(1).write.parquet(str(rewritten))

@@ -158,3 +158,27 @@ def test_portfolio_summary_rounds_half_away_from_zero(spark):
     assert cell.approval_rate == Decimal("28.8")
     assert cell.unique_customers == 1 and cell.state == "NSW"
     assert cell.avg_days_to_decision == Decimal("5.0")
+
+
+def test_vintage_counts_first_late_fee_by_months_on_book(spark):
+    from loanlens.plans import vintage
+
+    apps = silver.silver_loan_applications(
+        spark.createDataFrame(
+            [_app("A1", "Approved"), _app("A2", "Approved"), _app("A3", "Approved")], schemas.RAW_LOAN_APPLICATIONS
+        ),
+        spark.createDataFrame([], schemas.RAW_RISK_ASSESSMENTS),
+    )
+    txns = spark.createDataFrame(
+        [
+            _txn("T1", "A1", Decimal("5.00"), "Late Fee", day=date(2024, 3, 2)),  # two months on book
+            _txn("T2", "A1", Decimal("5.00"), "Late Fee", day=date(2024, 5, 2)),  # later fee: not the first
+            _txn("T3", "A2", Decimal("5.00"), "Late Fee", day=date(2023, 12, 30)),  # dated before origination
+        ],
+        schemas.RAW_TRANSACTIONS,
+    )
+    loans = gold.gold_loan_performance(apps, silver.silver_transactions(txns))
+    out = vintage.vintage_delinquency(loans, silver.silver_transactions(txns), as_of=date(2024, 4, 15)).collect()
+    assert [r.months_on_book for r in out] == [0, 1, 2, 3]
+    assert [r.delinquent_loans for r in out] == [1, 1, 2, 2]
+    assert out[2].cumulative_delinquency_pct == Decimal("66.7") and out[0].loans == 3
