@@ -154,6 +154,11 @@ def test_metric_layer_refuses_fan_out_and_agrees_with_direct_sums(spark):
         metrics.metric_query(tables, ["total_exposure"], ["loans.loan_product"])
     (row,) = metrics.metric_query(tables, ["total_loans", "total_exposure", "overall_delinquency_rate"], ["customers.industry"]).collect()
     assert (row.industry, row.total_loans, row.total_exposure, row.overall_delinquency_rate) == ("Retail", 2, Decimal("2000.00"), 50.0)
+    healthy_only = {metrics.LOANS: F.col("payment_health_score") >= 80}
+    (row,) = metrics.metric_query(tables, ["total_loans", "avg_payment_health"], [], filters=healthy_only).collect()
+    assert (row.total_loans, row.avg_payment_health) == (1, 90.0)
+    with pytest.raises(metrics.MetricQueryError):
+        metrics.metric_query(tables, ["total_loans"], ["summary.application_month"])
 
 
 def test_display_and_rounding_helpers(spark):
