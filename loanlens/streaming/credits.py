@@ -11,6 +11,7 @@ holds one entry per hour and warehouse, which grows with time, not rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from loanlens.functions.exprs import hour_floor_utc
@@ -40,7 +41,7 @@ def _publish(sink_path: str):
 
 def run_hourly_credits_stream(
     metering_stream: DataFrame, sink_path: str, checkpoint_path: str, available_now: bool = True
-) -> None:
+) -> StreamingQuery:
     writer = (
         hourly_credit_state(metering_stream)
         .writeStream.outputMode("complete")
@@ -51,6 +52,7 @@ def run_hourly_credits_stream(
     query = writer.start()
     if available_now:
         query.awaitTermination()
+    return query
 
 
 def stream_hourly_credits(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from loanlens.plans.silver import silver_transactions
 from loanlens.sources.schemas import SOURCE_SCHEMAS
@@ -40,8 +41,11 @@ def source_stream(spark: SparkSession, source_dir: str, table: str, max_files_pe
 
 def run_silver_transactions_stream(
     raw_stream: DataFrame, sink_path: str, checkpoint_path: str, available_now: bool = True
-) -> None:
-    """Appends cleaned transactions to ``sink_path``; with ``available_now`` it stops when caught up."""
+) -> StreamingQuery:
+    """Appends cleaned transactions to ``sink_path``; with ``available_now`` it stops when caught up.
+
+    Returns the query, still running when ``available_now`` is false.
+    """
     writer = (
         silver_transactions(raw_stream)
         .writeStream.format("parquet")
@@ -52,6 +56,7 @@ def run_silver_transactions_stream(
     query = writer.start(sink_path)
     if available_now:
         query.awaitTermination()
+    return query
 
 
 def stream_silver_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
