@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.exprs import ratio_pct
+from loanlens.session import ensure_checkpoint_dir
 from loanlens.operators.ordering import prefix_sum_before
 from loanlens.operators.relational import exists_flag, with_share_of_total
 
@@ -207,8 +208,12 @@ def binary_metrics(scored: DataFrame, label: str, probability: str, threshold: f
 
     AUC is the share of (positive, negative) pairs ordered correctly, ties
     counting one half, computed from per-score class counts and a prefix
-    sum of negatives below each score; no pairs are formed.
+    sum of negatives below each score; no pairs are formed. The two columns
+    used are checkpointed first (an eager job), because several aggregates
+    read them and scoring is the expensive part.
     """
+    ensure_checkpoint_dir(scored.sparkSession)
+    scored = scored.select(label, probability).checkpoint(eager=True)
     y = F.col(label) == 1
     pred = F.col(probability) >= threshold
     counts = scored.agg(
