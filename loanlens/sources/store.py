@@ -34,9 +34,14 @@ class TableStore:
         original schema and column order.
         """
         path = self.path(layer, table)
-        writer = df.write.mode("overwrite")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            # Rebalance on the partition columns first: adaptive execution then
+            # sizes the write tasks, so each folder gets a few large files
+            # instead of one small file per input task, and a hot value is split.
+            df_out = df.hint("rebalance", *partition_by)
+            writer = df_out.write.mode("overwrite").partitionBy(*partition_by)
+        else:
+            writer = df.write.mode("overwrite")
         writer.parquet(path)
         return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
