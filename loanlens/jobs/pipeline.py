@@ -136,9 +136,12 @@ def filter_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_parity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compares the DataFrame build with the independent Spark SQL build, table by table."""
+    """Compares the DataFrame build with the independent Spark SQL build, table by table.
+
+    The DataFrame side is the session's shared build, already materialised.
+    """
     from loanlens.plans.sql_build import sql_build
 
-    layers = build_layers(read_raw_lending(spark, source_dir))
+    layers = shared_layers(spark, source_dir)
     frame_build = {n: layers.table(n) for n in (*SILVER_TABLES, *GOLD_TABLES)}
     return quality.build_parity(frame_build, sql_build(spark, source_dir))
