@@ -325,3 +325,8 @@ def _same_id(described: DataFrame, sets: DataFrame) -> DataFrame:
     several = named.groupBy("node").agg(F.count("*").alias("rows")).where("rows > 1").select("node")
     own = named.join(several, "node").join(sets.select("n", "sum1", "sum2", F.col("node").alias("b")), ["n", "sum1", "sum2"])
     return own.select(F.col("node").alias("a"), "b")
+
+
+def document_groups(spark, sf_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return similar_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"))
