@@ -29,6 +29,7 @@ from loanlens.llm.textblocks import LOWER, RangeHash, mix, text_blocks, word_spa
 
 FLUSH_KEYS = 1 << 20
 SKETCH_BITS = 512
+FILTER_WORDS = 1 << 20
 
 
 def _shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -239,6 +240,24 @@ def _open_pairs(sets: DataFrame, labels: DataFrame, parts: int, percent: int) ->
     return joined.mapInArrow(send, schema).repartition(parts, "part").mapInArrow(meet, "a long, b long").distinct()
 
 
+def _id_filter(nodes: DataFrame) -> np.ndarray:
+    """A bitmap that every id of ``nodes`` passes, and few others.
+
+    It has 16 bits for each id up to ``FILTER_WORDS``; with more ids than that, more others pass.
+    """
+    words = min(FILTER_WORDS, max(64, 1 << (nodes.count() // 4).bit_length()))
+    at = F.pmod(F.shiftright("node", 6), F.lit(words)).cast("int").alias("at")
+    bits = nodes.groupBy(at).agg(F.expr("bit_or(shiftleft(1L, cast(pmod(node, 64) as int)))").alias("bits"))
+    found = np.zeros(words, np.int64)
+    rows = bits.toPandas()
+    found[rows["at"]] = rows["bits"]
+    return found.view(np.uint64)
+
+
+def _passes(ids: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    return (listed[(ids >> 6) % len(listed)] >> (ids & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
+
+
 def _similar(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets reach the similarity, by the sets themselves."""
 
@@ -280,18 +299,18 @@ def similar_documents(
             rows = []
             for s in _shingle_sets(batch.column(1), width):
                 sums = np.array([s.sum(), mix(s).sum()], np.uint64).view(np.int64).tolist()
-                rows.append((len(s), *sums, _join_keys(s, bands).tobytes(), _short_sketch(s)))
+                rows.append((len(s), *sums, _join_keys(s, bands).tobytes()))
             if rows:
                 columns = [batch.column(0), *(pa.array(x) for x in zip(*rows, strict=True))]
-                yield pa.RecordBatch.from_arrays(columns, ["node", "n", "sum1", "sum2", "keys", "sketch"])
+                yield pa.RecordBatch.from_arrays(columns, ["node", "n", "sum1", "sum2", "keys"])
 
-    schema = "node long, n long, sum1 long, sum2 long, keys binary, sketch binary"
+    schema = "node long, n long, sum1 long, sum2 long, keys binary"
     described = written(texts.mapInArrow(describe, schema), "shingle-sketches")
     same = ["n", "sum1", "sum2"]
     sets = written(
         described.where("n > 0 and node is not null")
         .groupBy(*same)
-        .agg(F.min("node").alias("node"), F.first("keys").alias("keys"), F.first("sketch").alias("sketch")),
+        .agg(F.min("node").alias("node"), F.first("keys").alias("keys")),
         "shingle-sets",
     )
     total = sets.agg(F.sum(F.length("keys"))).first()[0] or 0
@@ -300,16 +319,26 @@ def similar_documents(
     pairs = written(_candidates(sets, parts), "candidates")
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
 
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [np.unique(s.astype(np.uint32)).tobytes() for s in _shingle_sets(batch.column(1), width)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["node", "hashes"])
+    listed = _id_filter(nodes)
 
-    shingles = written(texts.join(nodes, "node").mapInArrow(hashes, "node long, hashes binary"), "shingles")
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bands = SizeBands(percent)
+        for batch in batches:
+            batch = batch.filter(pa.array(_passes(np.asarray(batch.column(0).fill_null(0)), listed)))
+            sets = list(_shingle_sets(batch.column(1), width))
+            if sets:
+                hashes = [np.unique(s.astype(np.uint32)).tobytes() for s in sets]
+                columns = [[len(s) for s in sets], [_join_keys(s, bands).tobytes() for s in sets], map(_short_sketch, sets), hashes]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), *(pa.array(list(x)) for x in columns)], ["node", "n", "keys", "sketch", "hashes"]
+                )
+
+    schema = "node long, n long, keys binary, sketch binary, hashes binary"
+    shingles = written(texts.mapInArrow(compared, schema), "shingles")
     links = written(_similar(pairs, shingles, percent), "similar")
     labels = connected_components(links.unionByName(_same_id(described, sets)))
     labels = nodes.join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
-    rest = _open_pairs(sets, labels, parts, percent).join(pairs, ["a", "b"], "left_anti")
+    rest = _open_pairs(shingles, labels, parts, percent).join(pairs, ["a", "b"], "left_anti")
     more = written(_similar(rest, shingles, percent), "similar")
     labels = connected_components(links.unionByName(more).unionByName(_same_id(described, sets)))
 

@@ -28,6 +28,7 @@ from loanlens.llm.textblocks import RangeHash, text_blocks
 ANCHOR = 25
 SEGMENT = 1 << 21
 HELD_BYTES = 1 << 24
+HELD_STRINGS = 1 << 19
 
 
 def _smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
@@ -162,13 +163,11 @@ def _refined(text: np.ndarray, start: np.ndarray, ids: np.ndarray, block: np.nda
 
     ``block`` is the interleaving to begin with. Each round splits its blocks by eight more bytes.
     """
-    padded = np.r_[text, np.zeros(8, np.uint8)].astype(np.uint64)
-    symbols = np.zeros(len(text) + 1, np.uint64)
-    for k in range(8):
-        symbols = symbols << np.uint64(8) | padded[k : k + len(symbols)]
     earlier, open_ = np.zeros(len(start), bool), np.arange(len(start))
     for depth in [*range(0, length - 8, 8), length - 8]:
-        symbol = symbols[start[open_] + depth]
+        symbol = np.zeros(len(open_), np.uint64)
+        for k in range(8):
+            symbol = symbol << np.uint64(8) | text[start[open_] + (depth + k)]
         order = np.lexsort((symbol, block))
         open_, block, symbol = open_[order], block[order], symbol[order]
         edges = np.flatnonzero(np.r_[True, (block[1:] != block[:-1]) | (symbol[1:] != symbol[:-1])])
@@ -202,8 +201,23 @@ def _merge(ids: np.ndarray, first: np.ndarray, last: np.ndarray, place: np.ndarr
     return ids[group[begin]], start[begin], start[np.r_[begin[1:], len(start)] - 1]
 
 
+def _slices(hashes: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
+    """Entries by runs of whole hashes with about ``HELD_STRINGS`` strings."""
+    order = np.argsort(hashes, kind="stable")
+    new = np.flatnonzero(np.r_[True, hashes[order][1:] != hashes[order][:-1]])
+    before = np.cumsum(counts[order]) - counts[order]
+    cuts = np.unique(np.searchsorted(before[new], np.arange(0, before[-1] + 1, HELD_STRINGS)))
+    edges = np.unique(np.r_[0, new[cuts[cuts < len(new)]], len(order)])
+    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+        yield order[a:b]
+
+
 def _repeated_starts(texts: DataFrame, shared: DataFrame, length: int, parts: int) -> DataFrame:
-    """``node`` and, as pairs of numbers, runs of starts of strings that earlier documents have."""
+    """``node`` and, as pairs of numbers, runs of starts of strings that earlier documents have.
+
+    Of equal groups of strings in one block of texts, only that of the smallest id is
+    sent with its text: the others are known to repeat it.
+    """
     names = ["part", "node", "first", "last", "place", "hashes", "sizes", "text"]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,6 +232,17 @@ def _repeated_starts(texts: DataFrame, shared: DataFrame, length: int, parts: in
                     keep[a:b] = np.isin(hashes[a:b], known)
                 text, first, last, place, hashes = (x[keep] for x in (text, first, last, place, hashes))
                 base, ids = offsets[text], nodes[row + text]
+                same = RangeHash(data).of(first, last + length) + (place - first).astype(np.uint64)
+                order = np.lexsort((ids, same))
+                new = np.r_[True, same[order][1:] != same[order][:-1]][: len(order)]
+                least = ids[order][new][np.cumsum(new) - 1]
+                known = np.zeros(len(ids), bool)
+                known[order] = ids[order] > least
+                for part, own in _to_parts(parts, hashes[known]):
+                    own = np.flatnonzero(known)[own]
+                    numbers = (ids[own], (first - base)[own], (last - base)[own])
+                    rows.append((part, *(x.tobytes() for x in numbers), b"", b"", b"", b""))
+                text, first, last, place, hashes, base, ids = (x[~known] for x in (text, first, last, place, hashes, base, ids))
                 for part, own in _to_parts(parts, hashes):
                     sizes = last[own] - first[own] + length
                     byte = np.repeat(first[own] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
@@ -229,14 +254,21 @@ def _repeated_starts(texts: DataFrame, shared: DataFrame, length: int, parts: in
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [np.int64, np.int64, np.int64, np.int64, np.uint64, np.int64, np.uint8]
         columns: list[list[np.ndarray]] = [[] for _ in kinds]
+        settled: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in range(3)]
         for batch in batches:
-            for held, column, kind in zip(columns, batch.columns[1:], kinds, strict=True):
-                held += [np.frombuffer(x.as_buffer(), kind) for x in column]
+            for row in zip(*batch.columns[1:], strict=True):
+                values = [np.frombuffer(x.as_buffer(), kind) for x, kind in zip(row, kinds, strict=True)]
+                for held, value in zip(columns if len(values[-1]) else settled, values, strict=False):
+                    held.append(value)
+        known = [np.concatenate(x) for x in settled]
         if columns[0]:
             ids, first, last, place, hashes, sizes, text = (np.concatenate(x) for x in columns)
-            found = _merge(ids, first, last, place, hashes, np.cumsum(sizes) - sizes, text, length)
-            if len(found[0]):
-                yield _batch(list(_by_document(found[0], np.stack(found[1:], axis=1))), ["node", "runs"])
+            at = np.cumsum(sizes) - sizes
+            for own in _slices(hashes, last - first + 1) if len(ids) else ():
+                found = _merge(ids[own], first[own], last[own], place[own], hashes[own], at[own], text, length)
+                known = [np.r_[x, y] for x, y in zip(known, found, strict=True)]
+        if len(known[0]):
+            yield _batch(list(_by_document(known[0], np.stack(known[1:], axis=1))), ["node", "runs"])
 
     marked = shared.groupBy("node").agg(F.collect_list("hashes").alias("marked"))
     schema = ", ".join(f"{x} {'long' if x == 'part' else 'binary'}" for x in names)
