@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from loanlens.llm.tables import written
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java matches these classes many times faster than the equal negated ones.
+WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
+ANY_CASE_WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 
 
 def words(text: Column) -> Column:
@@ -54,16 +55,20 @@ def find_passages(documents: DataFrame, items: DataFrame, width: int = 10, rares
     rare = placed.withColumn("rank", rank).where(F.col("rank") <= rarest)
     rare = written(rare.select("term", "offset", "phrase", F.xxhash64("phrase").alias("id")), "rare-terms")
 
-    fits = postings.join(rare.select("term", "offset", "id"), "term")
+    # The semi-join leaves out the long lists of common words before the lists move.
+    fits = postings.join(rare.select("term").distinct(), "term", "left_semi").join(rare.select("term", "offset", "id"), "term")
     fits = fits.groupBy(*key, "id", (F.col("at") - F.col("offset")).alias("start")).agg(F.count("*").alias("n"))
     phrases = rare.groupBy("id", "phrase").agg(F.count("*").alias("all"))
     starts = fits.join(phrases, "id").where("n = all").select(*key, F.struct("start", "phrase").alias("fit"))
     starts = starts.groupBy(*key).agg(F.collect_list("fit").alias("fits"))
 
-    # The text decides: each document meets all its possible starts in one row.
-    checked = texts.distinct().join(starts, key).select(*key, words(F.col("text")).alias("w"), "fits")
+    # The text decides: each document meets all its possible starts in one row. Behind explode() the
+    # words are cut once for a document, not once for each start.
+    once = F.explode(F.array(words(F.col("text")))).alias("w")
+    checked = texts.join(starts, key).select(*key, "fits", once)
     exact = F.filter("fits", lambda f: F.slice(F.col("w"), f["start"] + 1, F.size(f["phrase"])) == f["phrase"])
-    checked = written(checked.select(*key, F.size("fits").alias("n_fits"), exact.alias("found")), "passage-matches")
+    checked = checked.select(*key, F.size("fits").alias("n_fits"), exact.alias("found")).distinct()
+    checked = written(checked, "passage-matches")
 
     inside = F.flatten(F.transform("found", lambda f: F.sequence(f["start"] + 1, f["start"] + F.size(f["phrase"]))))
     named = checked.select(*key, F.explode(F.array_distinct(F.transform("found", lambda f: f["phrase"]))).alias("phrase"))
