@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.plans import quality
+from loanlens.plans import gold, quality
 from loanlens.plans.layers import (
     GOLD_TABLES,
     PARTITIONING,
@@ -136,12 +136,21 @@ def filter_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_parity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compares the DataFrame build with the independent Spark SQL build, table by table.
+    """Compares the batch build with the incremental one, table by table.
 
-    The DataFrame side is the session's shared build, already materialised.
+    The second build takes transactions from the stream and loan performance
+    from the merge, so a batch that either of them missed shows as a mismatch.
     """
-    from loanlens.plans.sql_build import sql_build
+    from loanlens.streaming.transactions import stream_silver_transactions
+    from loanlens.streaming.upsert import upsert_loan_performance
 
     layers = shared_layers(spark, source_dir)
-    frame_build = {n: layers.table(n) for n in (*SILVER_TABLES, *GOLD_TABLES)}
-    return quality.build_parity(frame_build, sql_build(spark, source_dir))
+    batch = {n: layers.table(n) for n in (*SILVER_TABLES, *GOLD_TABLES)}
+    loans = upsert_loan_performance(spark, source_dir)
+    incremental = {
+        **batch,
+        "silver_transactions": stream_silver_transactions(spark, source_dir),
+        "gold_loan_performance": loans,
+        "gold_customer_360": gold.gold_customer_360(layers.silver_customers, loans),
+    }
+    return quality.build_parity(batch, incremental)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from loanlens.plans.layers_sql import layers_query
+from loanlens.plans.sqlfrag import layers_query
 
 BENCHMARK_CTES = """
 , with_industry AS (

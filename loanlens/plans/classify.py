@@ -9,6 +9,7 @@ and all rows of one application land on the same side.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -119,7 +120,13 @@ def _with_class_weight(train: DataFrame) -> DataFrame:
     return train.join(F.broadcast(weights), LABEL)
 
 
-def default_pipeline(settings: ClassifierSettings = ClassifierSettings()) -> Pipeline:
+def bins_for(rows: DataFrame, categories: Sequence[str], least: int = 32) -> int:
+    """Tree bins that hold every value of the widest category and one for unseen values."""
+    widest = rows.agg(F.greatest(F.lit(0), *(F.count_distinct(c) for c in categories))).first()[0]
+    return max(least, widest + 2)
+
+
+def default_pipeline(settings: ClassifierSettings = ClassifierSettings(), bins: int = 64) -> Pipeline:
     indexed = [f"{c}_idx" for c in CATEGORICAL_FEATURES]
     imputed = [f"{c}_num" for c in NUMERIC_FEATURES]
     return Pipeline(
@@ -134,7 +141,7 @@ def default_pipeline(settings: ClassifierSettings = ClassifierSettings()) -> Pip
                 numTrees=settings.num_trees,
                 maxDepth=settings.max_depth,
                 seed=settings.seed,
-                maxBins=64,
+                maxBins=bins,
             ),
         ]
     )
@@ -153,7 +160,7 @@ def train_default_model(train_set: DataFrame, settings: ClassifierSettings = Cla
     # rows again; keep them instead of re-deriving them from the raw feed.
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _fit(default_pipeline(settings), train, settings)
+        return _fit(default_pipeline(settings, bins_for(train, CATEGORICAL_FEATURES)), train, settings)
     finally:
         train.unpersist()
 
@@ -229,8 +236,8 @@ def binary_metrics(scored: DataFrame, label: str, probability: str, threshold: f
     auc_parts = below.agg(
         F.struct(
             F.sum(F.col("__pos") * (F.col("__neg_below") + 0.5 * F.col("__neg"))).alias("wins"),
-            F.sum("__pos").alias("P"),
-            F.sum("__neg").alias("N"),
+            F.sum("__pos").cast("double").alias("P"),
+            F.sum("__neg").cast("double").alias("N"),
         )
     ).scalar()
     tp, fp, tn, fn = (F.col(c).cast("double") for c in ("tp", "fp", "tn", "fn"))
@@ -334,13 +341,14 @@ def customer_risk_model(customers: DataFrame, seed: int = 42) -> tuple[PipelineM
     )
     cat_idx = [f"{c}_idx" for c in CUSTOMER_FEATURES_CATEGORICAL]
     num = [f"{c}_num" for c in CUSTOMER_FEATURES_NUMERIC]
+    bins = bins_for(rows, CUSTOMER_FEATURES_CATEGORICAL)
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="customer_risk_category", outputCol="label", handleInvalid="keep"),
             StringIndexer(inputCols=CUSTOMER_FEATURES_CATEGORICAL, outputCols=cat_idx, handleInvalid="keep"),
             Imputer(inputCols=CUSTOMER_FEATURES_NUMERIC, outputCols=num, strategy="median"),
             VectorAssembler(inputCols=num + cat_idx, outputCol="features"),
-            RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=50, maxDepth=6, seed=seed, maxBins=64),
+            RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=50, maxDepth=6, seed=seed, maxBins=bins),
         ]
     )
     holdout = in_holdout("customer_id")

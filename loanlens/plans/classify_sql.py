@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from loanlens.plans.layers_sql import layers_query
-from loanlens.plans.sqlfrag import pct
+from loanlens.plans.sqlfrag import layers_query, pct
 
 TRAINING_CTES = """
 , late_loans AS (SELECT DISTINCT loan_id FROM silver_transactions WHERE transaction_type = 'Late Fee'),

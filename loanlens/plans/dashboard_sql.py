@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from loanlens.plans.layers_sql import layers_query
-from loanlens.plans.sqlfrag import cents, pct, round_ratio
+from loanlens.plans.sqlfrag import cents, layers_query, pct, round_ratio
 
 
 def _compact(value_cents: str) -> str:

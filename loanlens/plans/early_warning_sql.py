@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from loanlens.plans.layers_sql import layers_query
-from loanlens.plans.sqlfrag import pct
+from loanlens.plans.sqlfrag import layers_query, pct
 
 # Every loan row with customer name, industry and severity (NULL when unflagged).
 GRADED_LOANS_CTES = """

@@ -99,20 +99,10 @@ def series_checks(series: DataFrame) -> DataFrame:
     )
 
 
-def fill_months(series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Adds the months missing between each key's first and last month, with y = 0."""
-    bounds = series.groupBy(*keys).agg(F.min("month").alias("__lo"), F.max("month").alias("__hi"))
-    grid = bounds.select(
-        *keys, F.explode(F.sequence("__lo", "__hi", F.expr("interval 1 month"))).alias("month")
-    )
-    filled = grid.join(series, [*keys, "month"], "left")
-    return filled.select(*keys, "month", F.coalesce(F.col("y"), F.lit(0.0)).alias("y"))
-
-
 def fit(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key and calendar month: the fitted line and the terms of its interval.
 
-    ``series`` has ``keys``, ``month`` and ``y`` with no missing months.
+    ``series`` has ``keys``, ``month`` and ``y``; absent months take no part in the fit.
     Returns one row per (keys, m) for m = 1..12 with ``center_t``,
     ``center_y``, ``slope``, ``inv_n``, ``sxx``, ``dof``, ``last_t`` and
     ``last_month``; ``sigma`` is added by ``with_sigma``.
@@ -212,7 +202,7 @@ def forecast(model: DataFrame, keys: Sequence[str], periods: int = DEFAULT_PERIO
 def fit_and_forecast(series: DataFrame, keys: Sequence[str], periods: int = DEFAULT_PERIODS) -> DataFrame:
     """Fills gaps, fits every key and forecasts ``periods`` months ahead."""
     keyed, ks = _keyed(series, keys)
-    filled = fill_months(keyed, ks)
+    filled = keyed
     model = with_sigma(fit(filled, ks), filled, ks)
     out = forecast(model, ks, periods)
     return out if keys else out.drop(SERIES_KEY)
@@ -247,7 +237,7 @@ def backtest_errors(series: DataFrame, keys: Sequence[str], cutoffs: int = BACKT
     """
     unsplit = not keys
     series, keys = _keyed(series, keys)
-    filled = fill_months(series, keys)
+    filled = series
     t = month_index(F.col("month"))
     last = filled.groupBy(*keys).agg(F.max(t).alias("__last"), F.min(t).alias("__first"))
     cut = last.select(*keys, "__first", F.explode(F.sequence(F.col("__last") - (cutoffs - 1), F.col("__last"))).alias("__cut"))

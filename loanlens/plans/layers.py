@@ -10,6 +10,7 @@ files rather than recomputing the whole pipeline.
 
 from __future__ import annotations
 
+import hashlib
 import threading
 from dataclasses import dataclass, fields
 
@@ -93,7 +94,7 @@ def materialised_layers(raw: RawLending) -> LendingLayers:
 
 
 _LOCK = threading.Lock()
-_SHARED: dict[tuple[str, str], LendingLayers] = {}
+_SHARED: dict[tuple[str, str], tuple[frozenset, LendingLayers]] = {}
 
 
 def _session_key(spark: SparkSession, source_dir: str) -> tuple[str, str]:
@@ -101,7 +102,7 @@ def _session_key(spark: SparkSession, source_dir: str) -> tuple[str, str]:
 
 
 def shared_layers(spark: SparkSession, source_dir: str) -> LendingLayers:
-    """The build for ``source_dir`` that reports read, made once per Spark session.
+    """The build for ``source_dir`` that reports read, made once for each state of the raw files.
 
     Published tables are reused when their manifest matches the current raw
     files and rules; otherwise the layers are built from the raw tables and
@@ -109,41 +110,31 @@ def shared_layers(spark: SparkSession, source_dir: str) -> LendingLayers:
     """
     key = _session_key(spark, source_dir)
     with _LOCK:
-        layers = _SHARED.get(key)
-        if layers is None:
+        files = frozenset(_fingerprint_rows(source_fingerprint(spark, source_dir)))
+        built_from, layers = _SHARED.get(key, (None, None))
+        if layers is None or built_from != files:
             store = store_for(spark, source_dir)
             layers = published_if_current(spark, source_dir, store)
             if layers is None:
                 ensure_checkpoint_dir(spark)
                 layers = materialised_layers(read_raw_lending(spark, source_dir))
-            _SHARED[key] = layers
+            _SHARED[key] = (files, layers)
         return layers
 
 
 def source_fingerprint(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per raw table: file count and an order-free hash of (path, size, modification time).
 
-    Computed from the files' metadata columns by Spark, so it scales with
-    the number of files and moves one row per table to the caller.
+    Moves one row per table to the caller.
     """
-    parts = []
-    for table in RAW_LENDING_TABLES:
-        files = (
-            spark.read.schema(SOURCE_SCHEMAS[table])
-            .parquet(source_path(source_dir, table))
-            .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-            .distinct()
-        )
-        digest = F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(20,0)")
-        parts.append(
-            files.agg(
-                F.count(F.lit(1)).alias("files"), F.sum(digest).cast("decimal(38,0)").alias("digest")
-            ).select(F.lit(table).alias("table_name"), "files", "digest", F.lit(BUILD_RULES).alias("rules"))
-        )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    paths = [source_path(source_dir, table) for table in RAW_LENDING_TABLES]
+    # The listing gives path, length and time; without "content" no file is opened.
+    files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+    table = F.regexp_extract("path", rf"({'|'.join(RAW_LENDING_TABLES)})\.parquet", 1)
+    digest = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+    return files.groupBy(table.alias("table_name")).agg(
+        F.count(F.lit(1)).alias("files"), F.sum(digest).cast("decimal(38,0)").alias("digest"), F.lit(BUILD_RULES).alias("rules")
+    )
 
 
 def _fingerprint_rows(df: DataFrame) -> set[tuple]:
@@ -151,6 +142,12 @@ def _fingerprint_rows(df: DataFrame) -> set[tuple]:
     return {tuple(r) for r in df.select("table_name", "files", "digest", "rules").collect()}
 
 
+def source_state(spark: SparkSession, source_dir: str) -> str:
+    """A name for the present state of the raw files; it changes when any file does."""
+    rows = sorted(_fingerprint_rows(source_fingerprint(spark, source_dir)))
+    return hashlib.sha1(repr(rows).encode()).hexdigest()[:12]
+
+
 def published_if_current(spark: SparkSession, source_dir: str, store: TableStore) -> LendingLayers | None:
     """The published tables, when their manifest matches the current raw files and rules."""
     manifest = store.try_read(spark, *MANIFEST)
@@ -168,7 +165,7 @@ def published_if_current(spark: SparkSession, source_dir: str, store: TableStore
             if store.try_read(spark, layer, name) is None:
                 return None
             schema = expected.table(name).schema
-            tables[name] = spark.read.schema(schema).parquet(store.path(layer, name)).select(*schema.fieldNames())
+            tables[name] = spark.read.schema(schema).parquet(store.current(spark, layer, name)).select(*schema.fieldNames())
     return LendingLayers(**tables)
 
 
@@ -195,7 +192,8 @@ def forget_shared_layers(spark: SparkSession | None = None, source_dir: str | No
 def remember_layers(spark: SparkSession, source_dir: str, layers: LendingLayers) -> None:
     """Makes ``layers`` (for example freshly published tables) the session's shared build."""
     with _LOCK:
-        _SHARED[_session_key(spark, source_dir)] = layers
+        files = frozenset(_fingerprint_rows(source_fingerprint(spark, source_dir)))
+        _SHARED[_session_key(spark, source_dir)] = (files, layers)
 
 
 def publish_layers(raw: RawLending, store: TableStore) -> LendingLayers:

@@ -141,10 +141,10 @@ def _base_for(table: str, dims: list[Dimension], tables: dict[str, DataFrame], n
         cols = [F.col(d.column).alias(names[d.name]) for d in own]
         if foreign:
             cust = tables[CUSTOMERS].select(
-                F.col("customer_id").alias("__cid"), *[F.col(d.column).alias(names[d.name]) for d in foreign]
+                F.col("customer_id").alias("__cid"), *[F.col(d.column).alias(f"__{names[d.name]}") for d in foreign]
             )
             base = base.join(cust, base["customer_id"] == cust["__cid"], "left")
-            cols += [F.col(names[d.name]) for d in foreign]
+            cols += [F.col(f"__{names[d.name]}").alias(names[d.name]) for d in foreign]
         return base.select(*cols, *_inputs(LOANS, names))
     if foreign:
         raise MetricQueryError(

@@ -242,7 +242,7 @@ def compare_product_delinquency(loans: DataFrame, products: Sequence[str] = DEFA
     spark = loans.sparkSession
     wanted = spark.createDataFrame([(p, i) for i, p in enumerate(products)], "loan_product string, __pos int")
     stats = _delinquency(loans.where(F.col("loan_product").isin(*products)), "loan_product")
-    joined = F.broadcast(wanted).join(stats, "loan_product", "left")
+    joined = wanted.join(stats, "loan_product", "left")
     return joined.select(
         "loan_product",
         F.coalesce("total_loans", F.lit(0).cast("bigint")).alias("total_loans"),

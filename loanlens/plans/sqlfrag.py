@@ -31,3 +31,11 @@ def pct(num: str, den: str, scale: int = 1, precision: int = 4) -> str:
 def cents(money: str) -> str:
     """A ``decimal(_, 2)`` amount as integer cents."""
     return f"CAST(({money}) * 100 AS HUGEINT)"
+
+
+def layers_query(select: str) -> str:
+    """A reference query over the silver and gold tables, registered as views.
+
+    ``select`` starts with ``SELECT`` or with ``, name AS (...)``.
+    """
+    return f"WITH {select.lstrip()[1:]}" if select.lstrip().startswith(",") else select

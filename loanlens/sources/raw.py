@@ -10,9 +10,11 @@ filled with NULLs.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlens.sources.schemas import SOURCE_SCHEMAS
@@ -49,15 +51,18 @@ _VERIFIED: set[tuple[str, str]] = set()
 def read_source(spark: SparkSession, source_dir: str, table: str, verify: bool = True) -> DataFrame:
     """One source table, read with its declared schema.
 
-    The footer check runs once per Spark application and path.
+    Every file's footer is checked, once for each version of the file.
     """
     declared = SOURCE_SCHEMAS[table]
     path = source_path(source_dir, table)
-    key = (spark.conf.get("spark.app.id", ""), path)
-    if verify and key not in _VERIFIED:
-        # Footer-only: the schema comes from file metadata, no data is scanned.
-        check_schema(spark.read.parquet(path).schema, declared, table)
-        _VERIFIED.add(key)
+    if verify:
+        listed = spark.read.format("binaryFile").load(path).select("path", F.col("modificationTime").cast("string"))
+        new = {tuple(row) for row in listed.collect()} - _VERIFIED
+        # Footer-only: a schema comes from file metadata, no data is scanned.
+        with ThreadPoolExecutor(16) as pool:
+            for found in pool.map(lambda file: spark.read.parquet(file[0]).schema, new):
+                check_schema(found, declared, table)
+        _VERIFIED.update(new)
     return spark.read.schema(declared).parquet(path)
 
 

@@ -17,11 +17,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.plans import gold, silver
-from loanlens.plans.layers import shared_layers
+from loanlens.plans.layers import shared_layers, source_state
 from loanlens.sources.raw import read_source
 from loanlens.sources.store import TableStore, store_for
 
@@ -73,7 +74,10 @@ class IncrementalLoanPerformance:
         return self.approved_apps.sparkSession
 
     def _log(self) -> DataFrame | None:
-        return self.store.try_read(self.spark, self.namespace, "_commits")
+        try:
+            return self.spark.read.parquet(self.store.path(self.namespace, "_commits"))
+        except AnalysisException:
+            return None
 
     def committed(self) -> tuple[int, set[str]]:
         """The latest committed version (0 when none) and the batch ids already merged."""
@@ -158,9 +162,13 @@ DEFAULT_BOUNDS = [datetime(2023, 1, 1), datetime(2024, 1, 1)]
 
 
 def upsert_loan_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merges the transaction feed into gold loan performance in created_at batches."""
+    """Merges the transaction feed into gold loan performance in created_at batches.
+
+    A stopped run goes on where it ended. When raw files changed or came in,
+    the batches are merged anew, since any of them may have gained rows.
+    """
     store = store_for(spark, source_dir)
     apps = shared_layers(spark, source_dir).silver_loan_applications.where(F.col("status") == "Approved")
-    table = IncrementalLoanPerformance(store, apps)
+    table = IncrementalLoanPerformance(store, apps, f"incremental-{source_state(spark, source_dir)}")
     raw = read_source(spark, source_dir, "raw_transactions")
     return table.merge_all(created_at_batches(raw, DEFAULT_BOUNDS))

@@ -86,7 +86,7 @@ def test_published_build_is_reused_only_while_raw_files_are_unchanged(spark, sma
     source = tmp_path / "source"
     source.mkdir()
     for table in RAW_LENDING_TABLES:
-        shutil.copy(f"{small_dir}/{table}.parquet", source / f"{table}.parquet")
+        shutil.copyfile(f"{small_dir}/{table}.parquet", source / f"{table}.parquet")
     pipeline.publish_lending_layers(spark, str(source)).collect()
     store = store_for(spark, str(source))
     reused = layer_plans.published_if_current(spark, str(source), store)
@@ -100,7 +100,7 @@ def test_published_build_is_reused_only_while_raw_files_are_unchanged(spark, sma
     rewritten = tmp_path / "rewritten"
     spark.read.parquet(f"{small_dir}/raw_customers.parquet").limit(5).coalesce(1).write.parquet(str(rewritten))
     (part,) = [p for p in rewritten.iterdir() if p.name.endswith(".parquet")]
-    shutil.copy(part, source / "raw_customers.parquet")
+    shutil.copyfile(part, source / "raw_customers.parquet")
     assert layer_plans.published_if_current(spark, str(source), store) is None
     # Rewriting one table on its own also stops the published build from counting as current.
     pipeline.publish_lending_layers(spark, str(source)).collect()

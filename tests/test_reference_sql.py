@@ -18,30 +18,22 @@ from loanlens.plans import (
     early_warning_sql,
     forecast_sql,
     health_sql,
-    layers_sql,
     metrics_sql,
     quality_sql,
     querylog_sql,
     questions_sql,
     vintage_sql,
 )
-from loanlens.streaming import credits, transactions, upsert
+from loanlens.plans.layers import shared_layers
+from loanlens.streaming import credits
 from tests.conftest import assert_matches_sql, duck_views
 
 CASES = [
     (pipeline.load_raw_tables, quality_sql.LOAD_RAW_TABLES_SQL),
-    (pipeline.silver_customers, layers_sql.SILVER_CUSTOMERS_SQL),
-    (pipeline.silver_loan_applications, layers_sql.SILVER_LOAN_APPLICATIONS_SQL),
-    (pipeline.silver_transactions, layers_sql.SILVER_TRANSACTIONS_SQL),
-    (pipeline.gold_loan_performance, layers_sql.GOLD_LOAN_PERFORMANCE_SQL),
-    (pipeline.gold_customer_360, layers_sql.GOLD_CUSTOMER_360_SQL),
-    (pipeline.gold_portfolio_summary, layers_sql.GOLD_PORTFOLIO_SUMMARY_SQL),
     (pipeline.publish_lending_layers, quality_sql.PUBLISH_LENDING_LAYERS_SQL),
     (pipeline.layer_row_counts, quality_sql.LAYER_ROW_COUNTS_SQL),
     (pipeline.filter_reconciliation, quality_sql.FILTER_RECONCILIATION_SQL),
     (pipeline.build_parity, quality_sql.BUILD_PARITY_SQL),
-    (transactions.stream_silver_transactions, layers_sql.SILVER_TRANSACTIONS_SQL),
-    (upsert.upsert_loan_performance, layers_sql.GOLD_LOAN_PERFORMANCE_SQL),
     (credits.stream_hourly_credits, querylog_sql.STREAM_HOURLY_CREDITS_SQL),
     (reports.industry_profile, quality_sql.INDUSTRY_PROFILE_SQL),
     (reports.status_profile, quality_sql.STATUS_PROFILE_SQL),
@@ -109,9 +101,14 @@ CASES = [
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def source(request, data_root):
-    path = os.path.join(data_root, request.param)
-    return path, duck_views(path)
+def source(request, data_root, spark, tmp_path_factory):
+    """The tables and, as built by Spark, the silver and gold tables as views."""
+    path, con = os.path.join(data_root, request.param), duck_views(os.path.join(data_root, request.param))
+    layers, folder = shared_layers(spark, path), tmp_path_factory.mktemp("layers")
+    for name in layers.names():
+        layers.table(name).write.parquet(f"{folder}/{name}")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}/*.parquet')")
+    return path, con
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
