@@ -16,7 +16,7 @@ member only; after that, only members whose components still differ are.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -73,11 +73,12 @@ class SizeBands:
 
 
 def _join_keys(hashes: np.ndarray, bands: SizeBands) -> np.ndarray:
-    """A key for each sketch word, for the document's own band and for the one below.
+    """Keys of sketch words, for the document's own band and for the one below.
 
-    A word in which hardly any bit is set is shared by unrelated documents.
-    ``spare`` more words than needed on either side let each document leave
-    out so many of those without losing a pair.
+    Words with few shingles are shared by unrelated documents. The sketch has some more words than similar
+    sets differ in, and each document sends one more than that number, in an order that depends on the words
+    alone: those with most bits first. Of the words that two similar sets share, the first in this order
+    has no more than the differing ones before it on either side, so both documents send it.
     """
     keys = []
     own = bands.band(len(hashes))
@@ -85,35 +86,54 @@ def _join_keys(hashes: np.ndarray, bands: SizeBands) -> np.ndarray:
         differences = bands.differences(band) if band >= 0 else 0
         if not differences:
             continue  # such sets are similar only if equal
-        spare = differences // 25
-        words = differences + 1 + 2 * spare
+        words = differences + 1 + differences // 3
         at = ((hashes >> np.uint64(32)) * np.uint64(words)) >> np.uint64(32)
         flips = np.bincount((at * np.uint64(64) + (hashes & np.uint64(63))).astype(np.int64), minlength=64 * words)
-        bits = (flips & 1).astype(np.uint8).reshape(words, 64)
-        sketch = np.packbits(bits, axis=1).view(np.uint64)[:, 0]
+        sketch = np.packbits((flips & 1).astype(np.uint8).reshape(words, 64), axis=1).view(np.uint64)[:, 0]
         key = mix(sketch + mix(np.uint64(band << 32) + np.arange(words, dtype=np.uint64)))
-        if spare:
-            weight = bits.sum(axis=1)
-            thin = np.argsort(weight, kind="stable")[:spare]
-            key = np.delete(key, thin[weight[thin] <= 2])
+        if words > differences + 1:
+            key = key[np.lexsort((key, -np.bitwise_count(sketch).astype(np.int64)))[: differences + 1]]
         keys.append(key)
     return np.concatenate(keys) if keys else hashes[:0]
 
 
-def _short_sketch(hashes: np.ndarray) -> bytes:
-    """The parity of the shingles over ``SKETCH_BITS`` bits."""
-    at = ((hashes >> np.uint64(8)) % np.uint64(SKETCH_BITS)).astype(np.int64)
-    return np.packbits((np.bincount(at, minlength=SKETCH_BITS) & 1).astype(np.uint8)).tobytes()
+def _sketch(hashes: np.ndarray, bits: int = SKETCH_BITS) -> bytes:
+    """The parity of the shingles over ``bits`` bits, a power of two."""
+    at = ((hashes >> np.uint64(8)) % np.uint64(bits)).astype(np.int64)
+    return np.packbits((np.bincount(at, minlength=bits) & 1).astype(np.uint8)).tobytes()
+
+
+def _full_sketch(hashes: np.ndarray) -> bytes:
+    """A sketch with at least a bit for each shingle, so that it tells large sets apart, too."""
+    return _sketch(hashes, max(SKETCH_BITS, 1 << len(hashes).bit_length()))
+
+
+def _distance(left: np.ndarray, right: np.ndarray) -> int:
+    """Hamming distance of two sketches; the longer one is folded to the length of the other."""
+    while len(left) != len(right):
+        if len(left) < len(right):
+            left, right = right, left
+        left = left[: len(left) // 2] ^ left[len(left) // 2 :]
+    return int(np.bitwise_count(left ^ right).sum(dtype=np.int64))
+
+
+def _digest(hashes: np.ndarray) -> tuple[int, int, int]:
+    """Size and two sums of a set; equal for equal sets only."""
+    return (len(hashes), *np.array([hashes.sum(), mix(hashes).sum()], np.uint64).view(np.int64).tolist())
 
 
 def _packed(parts: int, keys: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
-    """Rows for the shuffle: all keys that go to one part as one binary value, the columns beside them."""
+    """Rows for the shuffle: all keys that go to one part as one binary value, the columns beside them.
+
+    High bits choose the part, and only the low half of a key is sent: a part is small enough that few
+    different keys look equal there. Such a pair is compared in vain.
+    """
     part = (keys >> np.uint64(40)) % np.uint64(parts)
     order = np.argsort(part, kind="stable")
     edges = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
     for p in np.flatnonzero(edges[1:] > edges[:-1]).tolist():
         own = order[edges[p] : edges[p + 1]]
-        yield (p, *(x[own].tobytes() for x in (keys, *columns)))
+        yield (p, keys[own].astype(np.uint32).tobytes(), *(x[own].tobytes() for x in columns))
 
 
 def _pairs_batch(pairs: list[np.ndarray]) -> pa.RecordBatch:
@@ -131,14 +151,16 @@ def _to_smallest(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndar
     return keys[first], ids[first], np.stack([least[apart], ids[apart]], axis=1)
 
 
-def _candidates(sets: DataFrame, parts: int) -> DataFrame:
+def _candidates(texts: DataFrame, width: int, percent: int, parts: int) -> DataFrame:
     """Pairs (smallest member, other member) of every bucket of equal keys.
 
     A task reduces each key to its smallest member before the shuffle, so a
-    bucket with most of the corpus sends one row for each task.
+    bucket with most of the corpus sends one row for each task. Of equal sets
+    that follow each other in a task, only the first is looked at.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bands, seen = SizeBands(percent), {}
         keys, ids, held = [], [], 0
 
         def flush() -> Iterator[pa.RecordBatch]:
@@ -150,14 +172,19 @@ def _candidates(sets: DataFrame, parts: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], ["part", "keys", "ids", "done"])
 
         for batch in batches:
-            for node, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                own = np.frombuffer(value.as_buffer(), np.uint64)
+            for node, hashes in zip(batch.column(0).to_pylist(), _shingle_sets(batch.column(1), width), strict=True):
+                same = _digest(hashes)
+                if seen.get(same, node + 1) <= node:
+                    continue
+                seen[same] = node
+                own = _join_keys(hashes, bands)
                 keys.append(own)
                 ids.append(np.full(len(own), node, np.int64))
                 held += len(own)
                 if held >= FLUSH_KEYS:
                     yield from flush()
                     keys, ids, held = [], [], 0
+                    seen.clear()
         if held:
             yield from flush()
 
@@ -169,13 +196,13 @@ def _candidates(sets: DataFrame, parts: int) -> DataFrame:
                 if done:
                     pairs.append(np.stack([np.frombuffer(left.as_buffer(), np.int64), right], axis=1))
                 else:
-                    keys.append(np.frombuffer(left.as_buffer(), np.uint64))
+                    keys.append(np.frombuffer(left.as_buffer(), np.uint32))
                     ids.append(right)
         if keys:
             pairs.append(_to_smallest(np.concatenate(keys), np.concatenate(ids))[2])
         yield _pairs_batch(pairs)
 
-    sent = sets.select("node", "keys").mapInArrow(send, "part long, keys binary, ids binary, done boolean")
+    sent = texts.mapInArrow(send, "part long, keys binary, ids binary, done boolean")
     return sent.repartition(parts, "part").mapInArrow(meet, "a long, b long").distinct()
 
 
@@ -185,7 +212,7 @@ def _open_pairs(sets: DataFrame, labels: DataFrame, parts: int, percent: int) ->
     Each document sends its short sketch once to every part that gets keys of it.
     """
     names = ["part", "keys", "at", "ids", "components", "sizes", "sketches"]
-    kinds = [np.uint64, np.int64, np.int64, np.int64, np.int64, np.uint64]
+    kinds = [np.uint32, np.int32, np.int64, np.int64, np.int64, np.uint64]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,7 +226,7 @@ def _open_pairs(sets: DataFrame, labels: DataFrame, parts: int, percent: int) ->
             for part, keys, at in _packed(parts, np.concatenate(own), np.repeat(np.arange(len(own)), lengths)):
                 used, at = np.unique(np.frombuffer(at, np.int64), return_inverse=True)
                 described = (x[used].tobytes() for x in (ids, components, sizes, sketches))
-                rows.append((part, keys, at.astype(np.int64).tobytes(), *described))
+                rows.append((part, keys, at.astype(np.int32).tobytes(), *described))
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], names)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,7 +235,7 @@ def _open_pairs(sets: DataFrame, labels: DataFrame, parts: int, percent: int) ->
         for batch in batches:
             for row in zip(*batch.columns[1:], strict=True):
                 values = [np.frombuffer(x.as_buffer(), kind) for x, kind in zip(row, kinds, strict=True)]
-                values[1] = values[1] + documents
+                values[1] = values[1].astype(np.int64) + documents
                 documents += len(values[2])
                 for held, value in zip(columns, values, strict=True):
                     held.append(value)
@@ -258,9 +285,50 @@ def _passes(ids: np.ndarray, listed: np.ndarray) -> np.ndarray:
     return (listed[(ids >> 6) % len(listed)] >> (ids & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
 
 
-def _similar(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+def _described(texts: DataFrame, nodes: DataFrame, schema: str, describe: Callable[[np.ndarray], tuple], width: int) -> DataFrame:
+    """``node`` and what ``describe`` tells of its set of shingles, for the texts of ``nodes`` and few others."""
+    listed, names = _id_filter(nodes), [x.split()[0] for x in schema.split(", ")]
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(_passes(np.asarray(batch.column(0)), listed)))
+            rows = [describe(s) for s in _shingle_sets(batch.column(1), width)]
+            if rows:
+                columns = [batch.column(0), *(pa.array(x) for x in zip(*rows, strict=True))]
+                yield pa.RecordBatch.from_arrays(columns, ["node", *names])
+
+    return texts.mapInArrow(compute, f"node long, {schema}")
+
+
+def _nodes(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+
+
+def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sketches allow the similarity."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = []
+            for size, left, right in zip(batch.column(2).to_pylist(), batch.column(3), batch.column(4), strict=True):
+                apart = _distance(*(np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right)))
+                near.append(apart * (100 + percent) <= size * (100 - percent))
+            yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
+
+    left = sketches.select(F.col("node").alias("a"), F.col("n").alias("n_left"), F.col("sketch").alias("left"))
+    right = sketches.select(F.col("node").alias("b"), F.col("n").alias("n_right"), F.col("sketch").alias("right"))
+    both = pairs.join(right, "b").join(left, "a").select("a", "b", F.col("n_left") + F.col("n_right"), "left", "right")
+    return both.mapInArrow(compare, "a long, b long").distinct()
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose sets reach the similarity, by the sets themselves."""
 
+    def packed(hashes: np.ndarray) -> tuple[bytes]:
+        return (np.unique(hashes.astype(np.uint32)).tobytes(),)
+
+    shingles = _described(texts, _nodes(pairs), "hashes binary", packed, width)
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -291,55 +359,41 @@ def similar_documents(
     - an empty table gives an empty result; further columns are ignored.
     """
     spark = documents.sparkSession
-    texts = documents.select(F.col(id_column).cast("long").alias("node"), F.col(text_column).alias("text"))
+    rows = documents.select(F.col(id_column).cast("long").alias("node"), F.col(text_column).alias("text"))
+    texts = rows.where(F.col("node").isNotNull())
+    bands = SizeBands(percent)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bands = SizeBands(percent)
         for batch in batches:
-            rows = []
-            for s in _shingle_sets(batch.column(1), width):
-                sums = np.array([s.sum(), mix(s).sum()], np.uint64).view(np.int64).tolist()
-                rows.append((len(s), *sums, _join_keys(s, bands).tobytes()))
-            if rows:
-                columns = [batch.column(0), *(pa.array(x) for x in zip(*rows, strict=True))]
-                yield pa.RecordBatch.from_arrays(columns, ["node", "n", "sum1", "sum2", "keys"])
+            found = [_digest(s) for s in _shingle_sets(batch.column(1), width)]
+            if found:
+                columns = [batch.column(0), *(pa.array(x) for x in zip(*found, strict=True))]
+                yield pa.RecordBatch.from_arrays(columns, ["node", "n", "sum1", "sum2"])
 
-    schema = "node long, n long, sum1 long, sum2 long, keys binary"
-    described = written(texts.mapInArrow(describe, schema), "shingle-sketches")
+    described = written(rows.mapInArrow(describe, "node long, n long, sum1 long, sum2 long"), "shingle-counts")
     same = ["n", "sum1", "sum2"]
-    sets = written(
-        described.where("n > 0 and node is not null")
-        .groupBy(*same)
-        .agg(F.min("node").alias("node"), F.first("keys").alias("keys")),
-        "shingle-sets",
-    )
-    total = sets.agg(F.sum(F.length("keys"))).first()[0] or 0
-    parts = task_count(spark, 2 * total)
-
-    pairs = written(_candidates(sets, parts), "candidates")
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-
-    listed = _id_filter(nodes)
-
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bands = SizeBands(percent)
-        for batch in batches:
-            batch = batch.filter(pa.array(_passes(np.asarray(batch.column(0).fill_null(0)), listed)))
-            sets = list(_shingle_sets(batch.column(1), width))
-            if sets:
-                hashes = [np.unique(s.astype(np.uint32)).tobytes() for s in sets]
-                columns = [[len(s) for s in sets], [_join_keys(s, bands).tobytes() for s in sets], map(_short_sketch, sets), hashes]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), *(pa.array(list(x)) for x in columns)], ["node", "n", "keys", "sketch", "hashes"]
-                )
-
-    schema = "node long, n long, keys binary, sketch binary, hashes binary"
-    shingles = written(texts.mapInArrow(compared, schema), "shingles")
-    links = written(_similar(pairs, shingles, percent), "similar")
+    sets = described.where("n > 0 and node is not null").groupBy(*same).agg(F.min("node").alias("node"))
+    sets = written(sets, "shingle-sets")
+    # Two bands, each with a key and an id of eight bytes for about every difference that it allows.
+    total = 32 * (sets.agg(F.sum("n")).first()[0] or 0) * 2 * (100 - percent) / (100 + percent)
+    parts = task_count(spark, total)
+
+    pairs = written(_of_first_copies(_candidates(texts, width, percent, parts), described, sets), "candidates")
+    nodes = written(_nodes(pairs), "candidate-ids")
+    sketches = _described(texts, nodes, "n long, sketch binary", lambda s: (len(s), _full_sketch(s)), width)
+    sketches = written(sketches, "full-sketches")
+    possible = written(_possible(pairs, sketches, percent), "possible")
+    links = written(_similar(possible, texts, width, percent), "similar")
     labels = connected_components(links.unionByName(_same_id(described, sets)))
     labels = nodes.join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
-    rest = _open_pairs(shingles, labels, parts, percent).join(pairs, ["a", "b"], "left_anti")
-    more = written(_similar(rest, shingles, percent), "similar")
+
+    def sketched(hashes: np.ndarray) -> tuple[int, bytes, bytes]:
+        return len(hashes), _join_keys(hashes, bands).tobytes(), _sketch(hashes)
+
+    met = _described(texts, nodes, "n long, keys binary, sketch binary", sketched, width)
+    rest = _open_pairs(met, labels, parts, percent).join(pairs, ["a", "b"], "left_anti")
+    rest = written(_possible(rest, sketches, percent), "open-pairs")
+    more = written(_similar(rest, texts, width, percent), "similar")
     labels = connected_components(links.unionByName(more).unionByName(_same_id(described, sets)))
 
     grouped = sets.join(labels, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
@@ -348,6 +402,17 @@ def similar_documents(
     )
 
 
+def _of_first_copies(pairs: DataFrame, described: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs with each copy replaced by the smallest id with an equal set. Ids with several texts stay."""
+    text = F.struct("n", "sum1", "sum2")
+    single = described.where("n > 0").groupBy("node").agg(F.min(text).alias("s"), F.max(text).alias("t")).where("s = t")
+    copies = single.select("node", "s.*").join(sets.withColumnRenamed("node", "first"), ["n", "sum1", "sum2"])
+    copies = copies.where("node != first").select("node", "first")
+    for end in ("a", "b"):
+        pairs = pairs.join(copies.withColumnRenamed("node", end), end, "left").withColumn(end, F.coalesce("first", end)).drop("first")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct()
+
+
 def _same_id(described: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between the sets of rows that share an id but not a text."""
     named = described.where("n > 0").select("node", "n", "sum1", "sum2").distinct()
