@@ -86,7 +86,8 @@ def _join_keys(hashes: np.ndarray, bands: SizeBands) -> np.ndarray:
         differences = bands.differences(band) if band >= 0 else 0
         if not differences:
             continue  # such sets are similar only if equal
-        words = differences + 1 + differences // 3
+        # At a low similarity the words hold few shingles, so that more of them are too light to tell texts apart.
+        words = differences + 1 + differences // (3 if bands.percent < 85 else 25)
         at = ((hashes >> np.uint64(32)) * np.uint64(words)) >> np.uint64(32)
         flips = np.bincount((at * np.uint64(64) + (hashes & np.uint64(63))).astype(np.int64), minlength=64 * words)
         sketch = np.packbits((flips & 1).astype(np.uint8).reshape(words, 64), axis=1).view(np.uint64)[:, 0]
