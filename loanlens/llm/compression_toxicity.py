@@ -6,8 +6,10 @@ window that compresses to fewer bytes with the toxic dictionary speaks for
 toxicity. The largest difference of a document, calibrated on labelled
 documents that did not shape the dictionaries, is its score.
 
-Windows are six bytes long, cut from the space before each word onwards, so
-that inflected forms share the window of their stem. They cover the whole text.
+Windows begin with the space before a word. Each word gives one for the whole
+of it, since marking words often share their first letters with ordinary ones,
+and one for each length of its beginning, so that inflected forms share the
+window of their stem. Very long words are cut, so that the whole text is covered.
 """
 
 from __future__ import annotations
@@ -21,9 +23,11 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.llm.textblocks import LOWER, text_blocks, word_spans
+from loanlens.llm.textblocks import LOWER, RangeHash, mix, text_blocks, word_spans
 
-WINDOW = 6
+WINDOW = 32
+#: Bytes of the beginnings of words that are windows of their own.
+STEMS = range(5, 16)
 CACHED_WINDOWS = 1 << 20
 
 
@@ -36,28 +40,31 @@ class ToxicityModel:
     scores: tuple[float, ...]
 
 
-def _windows(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each block of texts: number of texts, text of each window, window as a number."""
+def _windows(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, Callable[[int], bytes]]]:
+    """For each block of texts: number of texts, text of each window, its hash, and a function that spells it."""
     for _, offsets, data in text_blocks(column):
+        data = LOWER[data]
         starts, ends, before = word_spans(data, offsets)
-        counts = -(-(ends - starts + 1) // WINDOW)
+        counts = -(-(ends - starts) // WINDOW)
         word = np.repeat(np.arange(len(starts)), counts)
         nth = np.arange(len(word)) - np.repeat(np.cumsum(counts) - counts, counts)
-        at = starts[word] + nth * WINDOW  # the window begins one byte earlier, with the space
-        padded = np.r_[np.zeros(1, np.uint8), LOWER[data], np.zeros(WINDOW, np.uint8)]
-        value = np.zeros(len(word), np.uint64)
-        for k in range(WINDOW):
-            byte = np.where(at + k - 1 < ends[word], padded[at + k], 0)
-            byte[(nth == 0) & (k == 0)] = 32
-            value = value << np.uint64(8) | byte.astype(np.uint64)
-        yield len(offsets) - 1, np.searchsorted(before, word, side="right") - 1, value
+        first = starts[word] + nth * WINDOW
+        last = np.minimum(first + WINDOW, ends[word])
+        kind = (nth == 0) + 2 * (last == ends[word])  # 1: begins the word, 2: ends it
+        stems = [np.flatnonzero(ends - starts > size) for size in STEMS]
+        word = np.concatenate([word, *stems])
+        first = np.concatenate([first, *(starts[x] for x in stems)])
+        last = np.concatenate([last, *(starts[x] + size for x, size in zip(stems, STEMS, strict=True))])
+        kind = np.r_[kind, np.ones(len(word) - len(kind), np.int64)]
+        value = mix(RangeHash(data).of(first, last) + kind.astype(np.uint64))
 
+        def spell(k: int, data=data, first=first, last=last, kind=kind) -> bytes:
+            return b" " * int(kind[k] & 1) + data[first[k] : last[k]].tobytes() + b" " * int(kind[k] >> 1)
 
-def _text(window: int) -> bytes:
-    return window.to_bytes(WINDOW, "big").rstrip(b"\0")
+        yield len(offsets) - 1, np.searchsorted(before, word, side="right") - 1, value, spell
 
 
-def _distance(model: ToxicityModel) -> Callable[[np.ndarray], np.ndarray]:
+def _distance(model: ToxicityModel) -> Callable[[np.ndarray, np.ndarray, Callable[[int], bytes]], np.ndarray]:
     """Bytes that each window saves under the toxic dictionary, compared with the ordinary one."""
     settings = zstandard.ZstdCompressionParameters(
         window_log=17, hash_log=14, chain_log=14, search_log=4, min_match=4, target_length=32,
@@ -72,17 +79,23 @@ def _distance(model: ToxicityModel) -> Callable[[np.ndarray], np.ndarray]:
     plain, marked = compress
     # The shared end of the dictionaries behind each window keeps its block worth compressing.
     tail = model.toxic[-48:]
+    # Each beginning of a word is a window of its own, so one that only resembles a marking window says nothing.
+    marking = set(model.toxic.split(b"\0"))
     known: dict[int, int] = {}
 
-    def distance(windows: np.ndarray) -> np.ndarray:
+    def distance(windows: np.ndarray, at: np.ndarray, spell: Callable[[int], bytes]) -> np.ndarray:
         if len(known) > CACHED_WINDOWS:
             known.clear()
         found = []
-        for window in windows.tolist():
+        for window, k in zip(windows.tolist(), at.tolist(), strict=True):
             saved = known.get(window)
             if saved is None:
-                text = _text(window) + tail
-                saved = known[window] = len(plain(text)) - len(marked(text))
+                text = spell(k)
+                saved = 0
+                if text in marking:
+                    text += b"\0" + tail
+                    saved = len(plain(text)) - len(marked(text))
+                known[window] = saved
             found.append(saved)
         return np.array(found, np.int64)
 
@@ -94,11 +107,11 @@ def _differences(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Ite
     distance = _distance(model)
     for batch in batches:
         best = [np.zeros(0, np.int64)]
-        for texts, text, value in _windows(batch.column(batch.num_columns - 1)):
+        for texts, text, value, spell in _windows(batch.column(batch.num_columns - 1)):
             own = np.zeros(texts, np.int64)
             if len(value):
-                distinct, at = np.unique(value, return_inverse=True)
-                np.maximum.at(own, text, distance(distinct)[at])
+                distinct, first, at = np.unique(value, return_index=True, return_inverse=True)
+                np.maximum.at(own, text, distance(distinct, first, spell)[at])
             best.append(own)
         yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(np.concatenate(best))], [*batch.schema.names[:-1], "saved"])
 
@@ -146,20 +159,24 @@ def train_toxicity(
         for batch in batches:
             toxic = np.asarray(batch.column(0)).astype(np.int64)
             row = 0
-            for texts, text, value in _windows(batch.column(1)):
-                pairs = np.unique(np.stack([value, text.astype(np.uint64)]), axis=1)
-                window, first = np.unique(pairs[0], return_index=True)
-                if len(window):
-                    hits = np.add.reduceat(toxic[row + pairs[1].astype(np.int64)], first)
-                    total = np.diff(np.r_[first, pairs.shape[1]])
-                    yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in (window, hits, total)], ["window", "hits", "total"])
+            for texts, text, value, spell in _windows(batch.column(1)):
+                order = np.lexsort((text, value))
+                value, text = value[order], text[order]
+                once = np.r_[True, (value[1:] != value[:-1]) | (text[1:] != text[:-1])] if len(value) else np.zeros(0, bool)
+                value, text, order = value[once], text[once], order[once]
+                _, first = np.unique(value, return_index=True)
+                if len(first):
+                    hits = np.add.reduceat(toxic[row + text], first)
+                    total = np.diff(np.r_[first, len(value)])
+                    window = pa.array([spell(k) for k in order[first].tolist()], pa.binary())
+                    yield pa.RecordBatch.from_arrays([window, pa.array(hits), pa.array(total)], ["window", "hits", "total"])
                 row += texts
 
     sizes = sample.where("not calibrates").agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not sizes[1] or sizes[0] == sizes[1]:
         return ToxicityModel(b" " * 64, b" " * 64, (float(bool(sizes[1])),))
     rate = sizes[1] / sizes[0]
-    counts = sample.where("not calibrates").select("toxic", "text").mapInArrow(count, "window long, hits long, total long")
+    counts = sample.where("not calibrates").select("toxic", "text").mapInArrow(count, "window binary, hits long, total long")
     counts = counts.groupBy("window").agg(F.sum("hits").alias("hits"), F.sum("total").alias("total")).where("total >= 5").cache()
 
     def part(observed: Column, expected: Column) -> Column:
@@ -175,7 +192,7 @@ def train_toxicity(
         "ordinary": weighed.where(F.col("evidence") < -certain / 4).orderBy("evidence", "window"),
         "common": weighed.where(F.abs("evidence") < certain / 4).orderBy(F.desc("total"), "window"),
     }
-    text = {k: b"\0".join(_text(r.window) for r in reversed(x.limit(max_windows).collect())) for k, x in ends.items()}
+    text = {k: b"".join(bytes(r.window) + b"\0" for r in reversed(x.limit(max_windows).collect())) for k, x in ends.items()}
     counts.unpersist()
     common = text["common"][-8_000:].rjust(64)
     model = ToxicityModel(text["toxic"] + common, text["ordinary"] + common, ())

@@ -129,8 +129,7 @@ def test_quality_and_toxicity_on_held_out_documents(spark, data_root, empty):
     assert judged.where("kept = (quality = 1)").count() > 0.95 * judged.count()
     scored = compression_toxicity.document_toxicity(spark, folder).join(labels, "doc_id").where("held_out")
     hits = scored.where("predicted = 1 and toxic = 1").count()
-    # In this table only 58 % of the texts labelled toxic hold a word that sets them apart from the others.
-    assert hits > 0.9 * 0.55 * scored.where("toxic = 1").count() and hits > 0.85 * scored.where("predicted = 1").count()
+    assert hits > 0.7 * scored.where("toxic = 1").count() and hits > 0.85 * scored.where("predicted = 1").count()
     nothing = spark.createDataFrame([], labels.schema)
     assert compression_toxicity.score_toxicity(empty, compression_toxicity.train_toxicity(empty, nothing)).count() == 0
     assert site_quality.score_quality(empty, nothing, F.col("source"), F.col("lang")).count() == 0
