@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanlens.session import ensure_checkpoint_dir
 
@@ -22,6 +23,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def document_key() -> Column:
+    """A number for each ``doc_id`` and ``text``, never null: equal for repeated rows only."""
+    return F.xxhash64("doc_id", "text")
+
+
 def task_count(spark: SparkSession, total_bytes: float, task_bytes: int = 32 << 20) -> int:
     """Tasks for a shuffle: the session's number, or more where a task would hold over ``task_bytes``."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions") or 1), math.ceil(total_bytes / task_bytes))

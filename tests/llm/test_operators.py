@@ -73,6 +73,16 @@ def test_passages_are_found_and_others_left(spark, documents, empty):
     assert phrase_index.contamination(empty, items).count() == 0
 
 
+def test_passages_in_repeated_unnamed_and_cut_texts(spark):
+    passage = WORDS[:12]
+    rows = [(1, " ".join(["so", *passage])), (1, " ".join(["so", *passage])), (None, " ".join([*passage, "end"])), (2, " ".join(passage[1:10]) + " end")]
+    items = spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string")
+    # The first word of the passage is common, so that the others are looked up.
+    rows += [(9, f"{passage[0]} {passage[10]} {passage[11]} " * 9)]
+    found = phrase_index.contamination(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert sorted((r.doc_id or 0, r.n_hit) for r in found) == [(0, 12), (1, 12), (1, 12), (2, 0), (9, 0)]
+
+
 def test_fingerprints_add_up(spark, documents):
     rows = [("a b c\nd e f", "a b c", "d e f", "d e f\n\na b c")]
     row = multiset_fingerprint.add_fingerprints(
