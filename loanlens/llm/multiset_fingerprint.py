@@ -6,7 +6,7 @@ order of paragraphs doesn't matter, and a paragraph can be added to or taken
 from a fingerprint without the rest of the text.
 
 The first lanes (modulo 2**64) are random in every bit and decide equality.
-The others (modulo 2**16) count the word pairs of a paragraph with random
+The others (modulo 2**32, more than any text has words) count the word pairs of a paragraph with random
 signs, so that the angle between two fingerprints tells how much text the
 documents share.
 """
@@ -57,12 +57,12 @@ def _sums(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         sign = np.where(pairs & np.uint64(1), 1.0, -1.0)
         at = text * COUNT_LANES + lane.astype(np.int64)
         counts = np.bincount(at, weights=sign, minlength=texts * COUNT_LANES).astype(np.int64)
-        yield exact, counts.astype(np.uint16).reshape(texts, COUNT_LANES)
+        yield exact, counts.astype(np.uint32).reshape(texts, COUNT_LANES)
 
 
 def _decoded(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
     raw = base64.b64decode(fingerprint)
-    return np.frombuffer(raw[: 8 * EXACT_LANES], np.uint64), np.frombuffer(raw[8 * EXACT_LANES :], np.uint16)
+    return np.frombuffer(raw[: 8 * EXACT_LANES], np.uint64), np.frombuffer(raw[8 * EXACT_LANES :], np.uint32)
 
 
 def _encoded(exact: np.ndarray, counts: np.ndarray) -> str:
@@ -83,7 +83,7 @@ def likeness(left: str, right: str) -> float:
     """0 (nothing in common) to 1 (the same word pairs), estimated from two fingerprints."""
     if left == right:
         return 1.0
-    a, b = (_decoded(x)[1].view(np.int16).astype(float) for x in (left, right))
+    a, b = (_decoded(x)[1].view(np.int32).astype(float) for x in (left, right))
     size = np.sqrt((a @ a) * (b @ b))
     return float(min(max(a @ b / size, 0.0), 1.0)) if size else 0.0
 

@@ -94,6 +94,13 @@ def test_fingerprints_add_up(spark, documents):
     assert len({(r.text or "").strip("\n") for r in prints}) == len({r.print for r in prints})
 
 
+def test_long_repetitive_texts_stay_alike(spark):
+    text = F.repeat(F.lit("word "), F.col("n").cast("int"))
+    rows = spark.createDataFrame([(45_000,), (30_000,)], "n long").withColumn("text", text)
+    left, right = (r.print for r in multiset_fingerprint.add_fingerprints(rows, {"print": "text"}).collect())
+    assert multiset_fingerprint.likeness(left, right) > 0.99
+
+
 def test_mix_reaches_its_targets(documents, empty):
     sized = documents.select("doc_id", "source", source_mixing.word_count(F.col("text")).alias("size"))
     rows = source_mixing.mix_sources(sized, source_mixing.repeating_weights(sized)).collect()
