@@ -137,7 +137,7 @@ def find_runs(words: np.ndarray) -> list[tuple[int, int, int]]:
     again[order[:-1][same]] = (order[1:] - order[:-1])[same]
     covered = np.zeros(len(words), np.int64)  # where the last known run over a word ends
     runs, size, farthest = [], 2, again
-    while LEAST_PERIODS * (2 * size + 1) // 3 <= len(words):
+    while LEAST_PERIODS * ((2 * size + 1) // 3) <= len(words):
         near, far = (2 * size + 1) // 3, (4 * size + 1) // 3 - 1
         while len(farthest) > len(words) // size:
             farthest = farthest[: len(farthest) // 2 * 2].reshape(-1, 2).max(axis=1)
