@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.plans import gold, quality
+from loanlens.plans import quality
 from loanlens.plans.layers import (
     GOLD_TABLES,
     PARTITIONING,
@@ -26,6 +26,7 @@ from loanlens.plans.layers import (
 from loanlens.sources.raw import read_raw_lending, read_source
 from loanlens.sources.schemas import RAW_LENDING_TABLES
 from loanlens.sources.store import store_for
+from loanlens.streaming.refresh import refresh
 
 
 def load_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -136,21 +137,10 @@ def filter_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_parity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compares the batch build with the incremental one, table by table.
+    """Compares the full build with the tables kept current by merges, table by table.
 
-    The second build takes transactions from the stream and loan performance
-    from the merge, so a batch that either of them missed shows as a mismatch.
+    A batch that a merge missed or took twice shows as a mismatch.
     """
-    from loanlens.streaming.transactions import stream_silver_transactions
-    from loanlens.streaming.upsert import upsert_loan_performance
-
-    layers = shared_layers(spark, source_dir)
-    batch = {n: layers.table(n) for n in (*SILVER_TABLES, *GOLD_TABLES)}
-    loans = upsert_loan_performance(spark, source_dir)
-    incremental = {
-        **batch,
-        "silver_transactions": stream_silver_transactions(spark, source_dir),
-        "gold_loan_performance": loans,
-        "gold_customer_360": gold.gold_customer_360(layers.silver_customers, loans),
-    }
-    return quality.build_parity(batch, incremental)
+    full, merged = shared_layers(spark, source_dir), refresh(spark, source_dir).layers()
+    names = (*SILVER_TABLES, *GOLD_TABLES)
+    return quality.build_parity({n: full.table(n) for n in names}, {n: merged.table(n) for n in names})

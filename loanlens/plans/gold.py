@@ -7,11 +7,10 @@ partial aggregation absorb hot loans and customers before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.exprs import ratio_pct
-from loanlens.operators.relational import rollup_join
 
 MONEY_SUM = "decimal(25,2)"
 
@@ -46,7 +45,7 @@ LOAN_PERFORMANCE_COLUMNS = [
 ]
 
 
-def _sum_of_type(kind: str) -> F.Column:
+def _sum_of_type(kind: str) -> Column:
     return F.sum(F.when(F.col("transaction_type") == kind, F.col("amount")).otherwise(F.lit(0))).cast(MONEY_SUM)
 
 
@@ -140,89 +139,154 @@ CUSTOMER_360_COLUMNS = [
 ]
 
 
-def gold_customer_360(silver_customers: DataFrame, loans: DataFrame) -> DataFrame:
-    """One row per clean customer, with or without loans; orphan loans are ignored."""
-    base = silver_customers.select(
-        "customer_id",
-        "business_name",
-        "industry",
-        "state",
-        "annual_revenue",
-        "employees",
-        "years_in_business",
-        "revenue_band",
-        "employee_band",
-    )
-    joined = rollup_join(
-        base,
-        loans,
-        "customer_id",
+#: Sums over a customer's loans. They can be added up over any parts of the loans.
+CUSTOMER_LOAN_SUMS = {
+    "total_loans": "bigint",
+    "total_exposure": MONEY_SUM,
+    "total_repaid": "decimal(35,2)",
+    "total_late_payments": "bigint",
+    "score": "bigint",
+    "scored": "bigint",
+    "health": "bigint",
+    "rate": "decimal(25,2)",
+    "rated": "bigint",
+    "activity_days": "bigint",
+}
+
+
+def add_up(df: DataFrame, keys: list[str], sums: dict[str, str], *others: Column) -> DataFrame:
+    """Sums of columns per key, null counted as 0, in the given types; ``others`` are further aggregates."""
+    added = [F.coalesce(F.sum(name), F.lit(0)).cast(kind).alias(name) for name, kind in sums.items()]
+    return df.groupBy(*keys).agg(*added, *others)
+
+
+def customer_loan_sums(loans: DataFrame) -> DataFrame:
+    """``CUSTOMER_LOAN_SUMS`` and the last activity of each customer with loans."""
+    one = F.lit(1)
+    rows = loans.where(F.col("customer_id").isNotNull()).select(
         "customer_id",
-        [
-            F.count(F.lit(1)).alias("total_loans"),
-            F.sum("loan_amount").cast(MONEY_SUM).alias("total_exposure"),
-            F.sum("total_repaid").cast("decimal(35,2)").alias("total_repaid"),
-            F.avg("credit_score").cast("double").alias("avg_credit_score"),
-            F.avg("payment_health_score").cast("double").alias("avg_payment_health"),
-            F.sum("late_payment_count").cast("bigint").alias("total_late_payments"),
-            F.max("last_payment_date").alias("last_activity_date"),
-            F.avg(F.col("interest_rate").cast("double")).alias("avg_interest_rate"),
-        ],
-        zero_fill={
-            "total_loans": F.lit(0).cast("bigint"),
-            "total_exposure": F.lit(0).cast(MONEY_SUM),
-            "total_repaid": F.lit(0).cast("decimal(35,2)"),
-            "total_late_payments": F.lit(0).cast("bigint"),
-        },
+        one.alias("total_loans"),
+        F.col("loan_amount").alias("total_exposure"),
+        "total_repaid",
+        F.col("late_payment_count").alias("total_late_payments"),
+        F.col("credit_score").alias("score"),
+        F.when(F.col("credit_score").isNotNull(), one).alias("scored"),
+        F.col("payment_health_score").alias("health"),
+        F.col("interest_rate").alias("rate"),
+        F.when(F.col("interest_rate").isNotNull(), one).alias("rated"),
+        F.datediff("last_payment_date", F.lit("1970-01-01")).alias("activity_days"),
+        "last_payment_date",
     )
-    health = F.col("avg_payment_health")
+    return add_up(rows, ["customer_id"], CUSTOMER_LOAN_SUMS, F.max("last_payment_date").alias("last_activity_date"))
+
+
+def customer_360_from_sums(silver_customers: DataFrame, sums: DataFrame) -> DataFrame:
+    """One row per clean customer from the sums over its loans."""
+    base = silver_customers.select(*CUSTOMER_360_COLUMNS[:9])
+    joined = base.join(sums.withColumnRenamed("customer_id", "__key"), F.col("customer_id") == F.col("__key"), "left")
+
+    def total(name: str) -> Column:
+        return F.coalesce(name, F.lit(0).cast(CUSTOMER_LOAN_SUMS[name])).alias(name)
+
+    def mean(value: str, count: str) -> Column:
+        return F.try_divide(F.col(value).cast("double"), F.col(count))
+
+    health = mean("health", "total_loans")
     category = (
         F.when(health.isNull(), "No Loan History")
         .when(health >= RISK_CATEGORY_LOW, "Low Risk")
         .when(health >= RISK_CATEGORY_MEDIUM, "Medium Risk")
         .otherwise("High Risk")
     )
-    return joined.withColumn("customer_risk_category", category).select(*CUSTOMER_360_COLUMNS)
+    return joined.select(
+        *base.columns,
+        total("total_loans"),
+        total("total_exposure"),
+        total("total_repaid"),
+        mean("score", "scored").alias("avg_credit_score"),
+        health.alias("avg_payment_health"),
+        total("total_late_payments"),
+        "last_activity_date",
+        mean("rate", "rated").alias("avg_interest_rate"),
+        category.alias("customer_risk_category"),
+    )
+
+
+def gold_customer_360(silver_customers: DataFrame, loans: DataFrame) -> DataFrame:
+    """One row per clean customer, with or without loans; orphan loans are ignored."""
+    return customer_360_from_sums(silver_customers, customer_loan_sums(loans))
 
 
 PORTFOLIO_KEYS = ["application_month", "industry", "state", "loan_product"]
 
 
-def gold_portfolio_summary(silver_apps: DataFrame, silver_customers: DataFrame) -> DataFrame:
-    """Monthly figures per (month, industry, state, product); NULLs form their own groups.
+#: Sums over applications. They can be added up over any parts of the applications.
+APPLICATION_SUMS = {
+    "apps": "bigint",
+    "approved": "bigint",
+    "amount": MONEY_SUM,
+    "amount_n": "bigint",
+    "score": "bigint",
+    "score_n": "bigint",
+    "days": "bigint",
+    "days_n": "bigint",
+}
+CUSTOMER_MONTH_KEYS = ["application_month", "customer_id", "loan_product"]
 
-    Applications are first rolled up per (month, customer, product) into
-    exact sums and counts, so the join to customers carries at most one row
-    per customer, month and product however many applications a customer
-    files; the means are then exact sums over counts.
-    """
-    per_customer = silver_apps.groupBy("application_month", "customer_id", "loan_product").agg(
-        F.count(F.lit(1)).alias("__apps"),
-        F.sum("is_approved").alias("__approved"),
-        F.sum("loan_amount").alias("__amount"),
-        F.count("loan_amount").alias("__amount_n"),
-        F.sum("credit_score").alias("__score"),
-        F.count("credit_score").alias("__score_n"),
-        F.sum("days_to_decision").alias("__days"),
-        F.count("days_to_decision").alias("__days_n"),
+
+def customer_months(silver_apps: DataFrame) -> DataFrame:
+    """``APPLICATION_SUMS`` per month, customer and product."""
+    one = F.lit(1)
+    rows = silver_apps.select(
+        *CUSTOMER_MONTH_KEYS,
+        one.alias("apps"),
+        F.col("is_approved").alias("approved"),
+        F.col("loan_amount").alias("amount"),
+        F.when(F.col("loan_amount").isNotNull(), one).alias("amount_n"),
+        F.col("credit_score").alias("score"),
+        F.when(F.col("credit_score").isNotNull(), one).alias("score_n"),
+        F.col("days_to_decision").alias("days"),
+        F.when(F.col("days_to_decision").isNotNull(), one).alias("days_n"),
     )
+    return add_up(rows, CUSTOMER_MONTH_KEYS, APPLICATION_SUMS)
+
+
+PORTFOLIO_SUMS = APPLICATION_SUMS | {"customers": "bigint"}
+
+
+def portfolio_cells(months: DataFrame, silver_customers: DataFrame) -> DataFrame:
+    """``PORTFOLIO_SUMS`` per (month, industry, state, product) from one row per month, customer and product."""
     attrs = silver_customers.select(F.col("customer_id").alias("__cust"), "industry", "state")
-    joined = per_customer.join(attrs, per_customer["customer_id"] == attrs["__cust"], "left").drop("__cust")
+    joined = months.join(attrs, months["customer_id"] == attrs["__cust"], "left")
+    named = joined.withColumn("customers", F.when(F.col("customer_id").isNotNull(), 1))
+    return add_up(named, PORTFOLIO_KEYS, PORTFOLIO_SUMS)
+
+
+def summary_from_cells(cells: DataFrame) -> DataFrame:
+    """The published monthly figures; means are exact sums over counts."""
 
-    def mean(total: str, count: str, scale: int, precision: int, sum_type: str) -> F.Column:
-        q = F.try_divide(F.sum(total).cast(sum_type), F.sum(count).cast("decimal(20,0)"))
+    def mean(total: str, count: str, scale: int, precision: int, sum_type: str) -> Column:
+        q = F.try_divide(F.col(total).cast(sum_type), F.col(count).cast("decimal(20,0)"))
         return F.round(q, scale).cast(f"decimal({precision},{scale})")
 
-    return (
-        joined.groupBy(*PORTFOLIO_KEYS)
-        .agg(
-            F.sum("__apps").cast("bigint").alias("total_applications"),
-            F.sum("__approved").cast("bigint").alias("total_approvals"),
-            F.sum("__amount").cast(MONEY_SUM).alias("total_loan_amount"),
-            mean("__amount", "__amount_n", 2, 17, MONEY_SUM).alias("avg_loan_amount"),
-            mean("__score", "__score_n", 0, 6, "decimal(20,0)").alias("avg_credit_score"),
-            mean("__days", "__days_n", 1, 8, "decimal(20,0)").alias("avg_days_to_decision"),
-            F.count("customer_id").alias("unique_customers"),
-        )
-        .withColumn("approval_rate", ratio_pct("total_approvals", "total_applications", 1, 4))
+    return cells.select(
+        *PORTFOLIO_KEYS,
+        F.col("apps").alias("total_applications"),
+        F.col("approved").alias("total_approvals"),
+        F.when(F.col("amount_n") > 0, F.col("amount")).alias("total_loan_amount"),
+        mean("amount", "amount_n", 2, 17, MONEY_SUM).alias("avg_loan_amount"),
+        mean("score", "score_n", 0, 6, "decimal(20,0)").alias("avg_credit_score"),
+        mean("days", "days_n", 1, 8, "decimal(20,0)").alias("avg_days_to_decision"),
+        F.col("customers").alias("unique_customers"),
+        ratio_pct("approved", "apps", 1, 4).alias("approval_rate"),
     )
+
+
+def gold_portfolio_summary(silver_apps: DataFrame, silver_customers: DataFrame) -> DataFrame:
+    """Monthly figures per (month, industry, state, product); NULLs form their own groups.
+
+    Applications are first rolled up per (month, customer, product), so the
+    join to customers carries at most one row per customer, month and product
+    however many applications a customer files.
+    """
+    return summary_from_cells(portfolio_cells(customer_months(silver_apps), silver_customers))

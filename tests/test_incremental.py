@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from dataclasses import fields, replace
+from datetime import date, datetime
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from loanlens.plans import gold, silver
-from loanlens.sources.raw import read_source
+from loanlens.plans import silver
+from loanlens.plans.layers import build_layers
+from loanlens.sources.raw import RawLending, read_raw_lending, read_source
 from loanlens.sources.store import TableStore
-from loanlens.streaming import credits, transactions, upsert
+from loanlens.streaming import credits, refresh, transactions
+from tests.conftest import rows_of
 
 
 def _split_file(src: str, dest_dir: str, table: str, parts: int, sort_key: str | None = None) -> list[str]:
@@ -85,22 +90,65 @@ def test_hourly_credits_stream_absorbs_late_rows_once(spark, small_dir, tmp_path
     assert _rows(spark.read.parquet(sink)) == _rows(expected)
 
 
-def test_upsert_matches_rebuild_after_every_batch_and_is_idempotent(spark, small_dir, tmp_path):
-    apps = silver.silver_loan_applications(
-        read_source(spark, small_dir, "raw_loan_applications"), read_source(spark, small_dir, "raw_risk_assessments")
-    )
-    approved = apps.where(F.col("status") == "Approved")
-    raw = read_source(spark, small_dir, "raw_transactions")
-    table = upsert.IncrementalLoanPerformance(TableStore(str(tmp_path / "store")), approved)
-    batches = upsert.created_at_batches(raw, upsert.DEFAULT_BOUNDS)
-    merged = None
-    for batch_id, rows in batches:
-        table.merge(rows, batch_id)
-        merged = rows if merged is None else merged.unionByName(rows)
-        rebuilt = gold.gold_loan_performance(apps, silver.silver_transactions(merged))
-        assert _rows(table.table()) == _rows(rebuilt)
-    version, _ = table.committed()
-    table.merge(batches[1][1], batches[1][0])  # already merged: nothing changes
-    assert table.committed()[0] == version
-    full = gold.gold_loan_performance(apps, silver.silver_transactions(raw))
-    assert _rows(table.table()) == _rows(full)
+def _assert_equals_full_build(tables: refresh.LayerRefresh, raw: RawLending) -> None:
+    kept, built = tables.layers(), build_layers(raw)
+    for name in built.names():
+        assert kept.table(name).dtypes == built.table(name).dtypes
+        assert rows_of(kept.table(name).collect()) == rows_of(built.table(name).collect()), name
+
+
+def test_merged_layers_equal_a_full_build_when_parents_arrive_last(spark, small_dir, tmp_path):
+    raw = read_raw_lending(spark, small_dir)
+    none = RawLending(*(df.limit(0) for df in (raw.customers, raw.applications, raw.assessments, raw.transactions)))
+    late = F.crc32("customer_id") % 2 == 0
+    tables = refresh.LayerRefresh(spark, TableStore(str(tmp_path)), buckets=4)
+    batches = [
+        replace(none, transactions=raw.transactions, customers=raw.customers.where(~late)),
+        replace(none, applications=raw.applications),
+        replace(none, assessments=raw.assessments, customers=raw.customers.where(late)),
+    ]
+    so_far = none
+    for number, batch in enumerate(batches):
+        assert tables.merge(batch, [f"batch {number}"])
+        so_far = RawLending(*(getattr(so_far, f.name).unionByName(getattr(batch, f.name)) for f in fields(RawLending)))
+        _assert_equals_full_build(tables, so_far)
+
+
+def test_a_merge_rewrites_only_what_it_touches_and_happens_once(spark, small_dir, tmp_path):
+    raw = read_raw_lending(spark, small_dir)
+    tables = refresh.LayerRefresh(spark, TableStore(str(tmp_path)), buckets=16)
+    tables.merge(raw, ["all"])
+    before, opened = tables.state(), tables.layers()
+    loan = opened.gold_loan_performance.where("loan_amount > 0").orderBy("application_id").first()
+    fields_of = {"loan_id": loan.application_id, "customer_id": loan.customer_id, "transaction_type": "Late Fee", "status": "Completed"}
+    fee = {"transaction_id": "TXN-new", "amount": Decimal("25.00"), "transaction_date": date(2024, 7, 1), **fields_of}
+    fees = spark.createDataFrame([fee], raw.transactions.schema)
+    batch = RawLending(raw.customers.limit(0), raw.applications.limit(0), raw.assessments.limit(0), fees)
+    assert tables.merge(batch, ["fee"])
+    after = tables.state()
+    for name in ("gold_loan_performance", "gold_customer_360", "silver_customers", "silver_loan_applications"):
+        old, new = ({p.folder for p in state.parts if p.name == name} for state in (before, after))
+        assert len(old - new) == (1 if name.startswith("gold") else 0), name
+    changed = tables.layers().gold_loan_performance.where(F.col("application_id") == loan.application_id).first()
+    assert changed.late_payment_count == loan.late_payment_count + 1 and changed.last_payment_date == date(2024, 7, 1)
+    # A reader of the earlier tables still has them.
+    assert opened.gold_loan_performance.where(F.col("application_id") == loan.application_id).first() == loan
+    assert not tables.merge(batch, ["fee"]) and tables.state() == after
+
+
+def test_later_files_are_merged_alone_and_changed_files_start_anew(spark, small_dir, tmp_path):
+    for table in ("raw_customers", "raw_loan_applications", "raw_risk_assessments"):
+        os.makedirs(tmp_path / "in", exist_ok=True)
+        os.symlink(os.path.join(small_dir, f"{table}.parquet"), tmp_path / "in" / f"{table}.parquet")
+    files = _split_file(os.path.join(small_dir, "raw_transactions.parquet"), str(tmp_path / "in"), "raw_transactions", 2)
+    os.rename(files[1], tmp_path / "held")
+    source, bounds = str(tmp_path / "in"), [datetime(2023, 1, 1)]
+    refresh.refresh(spark, source, bounds)
+    os.rename(tmp_path / "held", files[1])
+    tables = refresh.refresh(spark, source, bounds)
+    assert sorted({row.batch for row in tables.report().collect()}) == [1, 2, 3, 4]
+    _assert_equals_full_build(tables, read_raw_lending(spark, source))
+    pq.write_table(pq.read_table(files[1]).slice(0, 50), files[1])
+    tables = refresh.refresh(spark, source, bounds)
+    assert sorted({row.batch for row in tables.report().collect()}) == [1, 2]
+    _assert_equals_full_build(tables, read_raw_lending(spark, source))
