@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.plans import querylog
+from loanlens.plans import querylog, usage
 from loanlens.sources.raw import read_source
 
 
@@ -60,3 +60,8 @@ def insight_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def actionable_insights(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten slowest recent optimisation opportunities."""
     return querylog.actionable_insights(read_source(spark, source_dir, "query_insights"))
+
+
+def credits_by_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All metered credits by warehouse and user, idle ones under a null user."""
+    return usage.credits_by_user(_history(spark, source_dir), read_source(spark, source_dir, "metering_history"))

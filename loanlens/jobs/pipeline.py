@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.plans import quality
+from loanlens.plans import quality, validation
 from loanlens.plans.layers import (
     GOLD_TABLES,
     PARTITIONING,
@@ -42,6 +42,17 @@ def load_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return counts.select("table_name", "rows")
 
 
+def validate_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts the raw rows that break each rule of the data dictionary.
+
+    The failing rows of each table are written to the ``quarantine`` layer,
+    each once and with all rules that it breaks. The raw tables stay as they are.
+    """
+    store = store_for(spark, source_dir)
+    failing = validation.failing_rows(read_raw_lending(spark, source_dir))
+    return validation.failures_per_rule({table: store.write(rows, "quarantine", table) for table, rows in failing.items()})
+
+
 def _write_one(spark: SparkSession, source_dir: str, layer: str, name: str) -> DataFrame:
     layers = build_layers(read_raw_lending(spark, source_dir))
     # The session's shared build may be reading the published files that

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.plans import dashboard, metrics, quality, questions, vintage
+from loanlens.plans import balances, dashboard, metrics, quality, questions, vintage
 from loanlens.plans.layers import LendingLayers, shared_layers
 from loanlens.sources.raw import read_source
 
@@ -222,3 +222,9 @@ def exposure_trend_by_risk_category(spark: SparkSession, source_dir: str) -> Dat
     """New and cumulative exposure per origination month and customer risk category."""
     layers = _layers(spark, source_dir)
     return vintage.exposure_trend_by_risk_category(layers.gold_loan_performance, layers.gold_customer_360)
+
+
+def outstanding_balance_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What borrowers still owed at the end of every month, per product."""
+    layers = _layers(spark, source_dir)
+    return balances.outstanding_balance_by_month(layers.gold_loan_performance, layers.silver_transactions)

@@ -13,6 +13,7 @@ import pytest
 from loanlens.jobs import logs, ml, pipeline, playbooks, reports
 from loanlens.plans import (
     advisor_sql,
+    balances_sql,
     classify_sql,
     dashboard_sql,
     early_warning_sql,
@@ -22,6 +23,8 @@ from loanlens.plans import (
     quality_sql,
     querylog_sql,
     questions_sql,
+    usage_sql,
+    validation_sql,
     vintage_sql,
 )
 from loanlens.plans.layers import shared_layers
@@ -30,6 +33,7 @@ from tests.conftest import assert_matches_sql, duck_views
 
 CASES = [
     (pipeline.load_raw_tables, quality_sql.LOAD_RAW_TABLES_SQL),
+    (pipeline.validate_raw_tables, validation_sql.VALIDATE_RAW_TABLES_SQL),
     (pipeline.publish_lending_layers, quality_sql.PUBLISH_LENDING_LAYERS_SQL),
     (pipeline.layer_row_counts, quality_sql.LAYER_ROW_COUNTS_SQL),
     (pipeline.filter_reconciliation, quality_sql.FILTER_RECONCILIATION_SQL),
@@ -64,6 +68,7 @@ CASES = [
     (reports.compare_product_delinquency, questions_sql.COMPARE_PRODUCT_DELINQUENCY_SQL),
     (reports.vintage_delinquency, vintage_sql.VINTAGE_DELINQUENCY_SQL),
     (reports.exposure_trend_by_risk_category, vintage_sql.EXPOSURE_TREND_BY_RISK_CATEGORY_SQL),
+    (reports.outstanding_balance_by_month, balances_sql.OUTSTANDING_BALANCE_BY_MONTH_SQL),
     (reports.dashboard_kpis, dashboard_sql.DASHBOARD_KPIS_SQL),
     (reports.exposure_by_industry, dashboard_sql.EXPOSURE_BY_INDUSTRY_SQL),
     (reports.risk_distribution, dashboard_sql.RISK_DISTRIBUTION_SQL),
@@ -93,6 +98,7 @@ CASES = [
     (logs.time_breakdown, querylog_sql.TIME_BREAKDOWN_SQL),
     (logs.pruning_assessment, querylog_sql.PRUNING_ASSESSMENT_SQL),
     (logs.hourly_credits, querylog_sql.HOURLY_CREDITS_SQL),
+    (logs.credits_by_user, usage_sql.CREDITS_BY_USER_SQL),
     (logs.sizing_recommendation, querylog_sql.SIZING_RECOMMENDATION_SQL),
     (logs.list_insights, querylog_sql.LIST_INSIGHTS_SQL),
     (logs.insight_summary, querylog_sql.INSIGHT_SUMMARY_SQL),
