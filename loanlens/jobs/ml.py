@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.plans import classify, forecast
+from loanlens.plans import backtest, classify, forecast
 from loanlens.plans.layers import shared_layers
 from loanlens.sources.store import store_for
 
@@ -54,6 +54,12 @@ def forecast_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.forecast_metrics(_series(spark, source_dir))
 
 
+def segment_forecast_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Length, gaps and forecast errors of every product's monthly series."""
+    summary = shared_layers(spark, source_dir).gold_portfolio_summary
+    return forecast.segment_forecast_quality(forecast.segment_series(summary, "loan_product"), "loan_product")
+
+
 def forecast_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecast mean against the mean of the last three months."""
     series = _series(spark, source_dir)
@@ -124,6 +130,14 @@ def score_loans(spark: SparkSession, source_dir: str) -> DataFrame:
     return store_for(spark, source_dir).write(scored, "ml", "default_predictions")
 
 
+def backtest_default_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The default model refitted for each of six past months, with its quality there."""
+    layers = shared_layers(spark, source_dir)
+    outcomes = backtest.known_outcomes(layers.silver_loan_applications, layers.silver_transactions)
+    # Every fit reads these rows again.
+    return backtest.backtest_default_model(store_for(spark, source_dir).write(outcomes, "ml", "known_outcomes"))
+
+
 def customer_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Holdout quality of a multiclass customer risk-category model."""
     _, metrics = classify.customer_risk_model(shared_layers(spark, source_dir).gold_customer_360)

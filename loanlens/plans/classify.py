@@ -154,7 +154,12 @@ def prepare(df: DataFrame) -> DataFrame:
 
 def train_default_model(train_set: DataFrame, settings: ClassifierSettings = ClassifierSettings()) -> PipelineModel:
     """Fits the default model on the training side of the split."""
-    train = prepare(train_set.where(~in_holdout()))
+    return fit_default_model(train_set.where(~in_holdout()), settings)
+
+
+def fit_default_model(train_set: DataFrame, settings: ClassifierSettings = ClassifierSettings()) -> PipelineModel:
+    """Fits the default model on all given rows."""
+    train = prepare(train_set)
     train = _with_class_weight(train.withColumn(LABEL, F.col(LABEL).cast("double")))
     # The indexer, the imputer and every boosting round read the training
     # rows again; keep them instead of re-deriving them from the raw feed.

@@ -12,16 +12,14 @@ only. With month index t and calendar month m:
 
 Any number of series (keys) are fitted in one Spark job: every step is a
 grouped aggregate or a join on the key, so keys never meet in one task
-unless they share a key value. Missing months inside a series are absent
-because nothing happened in them, so they are filled with 0.
+unless they share a key value. Months absent from a series take no part in it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 Z_95 = 1.96
@@ -200,10 +198,9 @@ def forecast(model: DataFrame, keys: Sequence[str], periods: int = DEFAULT_PERIO
 
 
 def fit_and_forecast(series: DataFrame, keys: Sequence[str], periods: int = DEFAULT_PERIODS) -> DataFrame:
-    """Fills gaps, fits every key and forecasts ``periods`` months ahead."""
+    """Fits every key and forecasts ``periods`` months ahead."""
     keyed, ks = _keyed(series, keys)
-    filled = keyed
-    model = with_sigma(fit(filled, ks), filled, ks)
+    model = with_sigma(fit(keyed, ks), keyed, ks)
     out = forecast(model, ks, periods)
     return out if keys else out.drop(SERIES_KEY)
 
@@ -231,52 +228,80 @@ def actuals_and_forecast(input_series: DataFrame, forecast_rows: DataFrame) -> D
 
 
 def backtest_errors(series: DataFrame, keys: Sequence[str], cutoffs: int = BACKTEST_CUTOFFS, min_train: int = MIN_POINTS) -> DataFrame:
-    """Rolling-origin errors: refit before each of the last ``cutoffs`` months, forecast it.
+    """Rolling-origin errors: each of the last ``cutoffs`` months is forecast from the months before it.
 
-    Cutoffs become an extra key, so every refit runs in the same job.
+    Only months of the series count. An absent month is neither tested nor
+    taken for a zero, and a month is tested when at least ``min_train`` others
+    come before it. Cutoffs become an extra key, so every refit runs in the same job.
     """
     unsplit = not keys
     series, keys = _keyed(series, keys)
-    filled = series
-    t = month_index(F.col("month"))
-    last = filled.groupBy(*keys).agg(F.max(t).alias("__last"), F.min(t).alias("__first"))
-    cut = last.select(*keys, "__first", F.explode(F.sequence(F.col("__last") - (cutoffs - 1), F.col("__last"))).alias("__cut"))
-    cut = cut.where(F.col("__cut") - F.col("__first") >= min_train).drop("__first")
-    train = _join(filled, cut, keys).where(month_index(F.col("month")) < F.col("__cut"))
     fkeys = [*keys, "__cut"]
-    model = with_sigma(fit(train, fkeys), train, fkeys)
-    predicted = forecast(model, fkeys, 1)
-    actual = filled.select(*keys, "month", "y")
-    errors = predicted.join(actual, [*keys, "month"]).select(
+    # A key has one row for each month.
+    order = Window.partitionBy(*keys)
+    ranked = series.select(
+        *fkeys[:-1],
+        "month",
+        "y",
+        F.row_number().over(order.orderBy("month")).alias("__place"),
+        F.row_number().over(order.orderBy(F.desc("month"))).alias("__from_end"),
+    )
+    tested = ranked.where((F.col("__from_end") <= cutoffs) & (F.col("__place") > min_train))
+    tested = tested.select(*keys, month_index(F.col("month")).alias("__cut"), "month", "y")
+    train = _join(series, tested.select(*fkeys), keys).where(month_index(F.col("month")) < F.col("__cut"))
+    errors = tested.withColumn("m", F.month("month")).join(fit(train, fkeys), [*fkeys, "m"])
+    errors = errors.withColumn("forecast", _predict(F.col("__cut"))).select(
         *keys, "month", "y", "forecast", (F.col("y") - F.col("forecast")).alias("error")
     )
     return errors.drop(SERIES_KEY) if unsplit else errors
 
 
+def _error_figures() -> list[Column]:
+    """Aggregates over ``backtest_errors``: mean absolute, relative and squared error."""
+    return [
+        F.avg(F.abs("error")).alias("mae"),
+        F.avg(F.when(F.col("y") != 0, F.abs(F.col("error")) / F.abs(F.col("y")))).alias("mape"),
+        F.avg(F.pow("error", 2)).alias("mse"),
+    ]
+
+
+def _quality() -> Column:
+    """The label of ``mape``."""
+    label = F.lit(MAPE_WORST)
+    for bound, name in reversed(MAPE_QUALITY):
+        label = F.when(F.col("mape") * 100 < bound, name).otherwise(label)
+    return label
+
+
 def forecast_metrics(input_series: DataFrame) -> DataFrame:
     """Cross-validated MAE, MAPE (a fraction) and MSE, each row labelled by MAPE quality."""
     series = input_series.select("month", F.col("total_applications").alias("y"))
-    errors = backtest_errors(series, [])
-    stats = errors.agg(
-        F.avg(F.abs("error")).alias("MAE"),
-        F.avg(F.when(F.col("y") != 0, F.abs(F.col("error")) / F.abs(F.col("y")))).alias("MAPE"),
-        F.avg(F.pow("error", 2)).alias("MSE"),
+    stats = backtest_errors(series, []).agg(*_error_figures())
+    rows = F.array(*(F.struct(F.lit(name.upper()).alias("metric"), F.col(name).alias("value")) for name in ("mae", "mape", "mse")))
+    return stats.select(F.explode(rows).alias("__r"), _quality().alias("quality")).select("__r.metric", "__r.value", "quality")
+
+
+def segment_forecast_quality(series: DataFrame, key: str) -> DataFrame:
+    """For every series its length and gaps, and how well its last months are forecast from those before.
+
+    ``series`` has ``key``, ``month`` and ``y``. Errors are null where the series is too short to test any month.
+    """
+    t = month_index(F.col("month"))
+    spans = series.groupBy(key).agg(
+        F.count(F.lit(1)).alias("total_months"),
+        F.min("month").alias("earliest_month"),
+        F.max("month").alias("latest_month"),
+        (F.max(t) - F.min(t) + 1 - F.count(F.lit(1))).cast("bigint").alias("missing_months"),
     )
-    mape_pct = F.col("MAPE") * 100
-    quality = reduce(
-        lambda acc, b: acc.when(mape_pct < b[0], b[1]), MAPE_QUALITY[1:], F.when(mape_pct < MAPE_QUALITY[0][0], MAPE_QUALITY[0][1])
-    ).otherwise(MAPE_WORST)
-    long = stats.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("MAE").alias("metric"), F.col("MAE").alias("value")),
-                F.struct(F.lit("MAPE").alias("metric"), F.col("MAPE").alias("value")),
-                F.struct(F.lit("MSE").alias("metric"), F.col("MSE").alias("value")),
-            )
-        ).alias("__r"),
-        quality.alias("quality"),
+    errors = backtest_errors(series, [key]).groupBy(key).agg(F.count(F.lit(1)).alias("tested_months"), *_error_figures())
+    return spans.join(errors, key, "left").select(
+        *spans.columns,
+        F.coalesce("tested_months", F.lit(0)).alias("tested_months"),
+        "mae",
+        "mape",
+        "mse",
+        F.when(F.col("tested_months") > 0, _quality()).alias("quality"),
     )
-    return long.select("__r.metric", "__r.value", "quality")
 
 
 def forecast_summary(input_series: DataFrame, forecast_rows: DataFrame, recent_months: int = 3) -> DataFrame:

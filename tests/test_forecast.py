@@ -76,3 +76,20 @@ def test_series_checks_counts_missing_months(spark):
     (r,) = forecast.series_checks(spark.createDataFrame(rows, "month timestamp_ntz, total_applications double")).collect()
     assert (r.total_months, r.missing_months) == (3, 1)
     assert r.gap_check == "WARNING - 1 month(s) missing" and r.data_check.startswith("WARNING")
+
+
+def test_series_with_gaps_is_tested_over_the_months_it_has(spark):
+    months = [m for i, m in enumerate(_months(2020, 1, 54)) if i not in (20, 37, 50, 52)]
+    exact = [("exact", m, 40.0 + 1.5 * (12 * m.year + m.month - 24240) + SEASON[m.month - 1]) for m in months]
+    wild = [("wild", m, float((7919 * i) % 97)) for i, m in enumerate(months[:15])]
+    short = [("short", m, 3.0) for m in months[:12]]
+    series = spark.createDataFrame(exact + wild + short, "loan_product string, month timestamp_ntz, y double")
+    found = {r.loan_product: r for r in forecast.segment_forecast_quality(series, "loan_product").collect()}
+    assert (found["exact"].total_months, found["exact"].missing_months, found["exact"].tested_months) == (50, 4, 6)
+    assert all(found["exact"][c] == pytest.approx(0.0, abs=1e-6) for c in ("mae", "mape", "mse")) and found["exact"].quality == "Excellent"
+    assert found["wild"].tested_months == 3 and found["wild"].mse >= found["wild"].mae ** 2 - 1e-9
+    assert tuple(found["short"])[5:] == (0, None, None, None, None)
+    alone = forecast.segment_forecast_quality(series.where("loan_product = 'wild'"), "loan_product").first()
+    assert alone.mae == pytest.approx(found["wild"].mae)
+    tested = forecast.backtest_errors(series.where("loan_product = 'exact'"), ["loan_product"]).collect()
+    assert {r.month for r in tested} == set(months[-6:])
