@@ -3,8 +3,8 @@
 Lines are parsed like log messages, by a tree of fixed depth: first by the
 number of words, then by the leading words. Below, a template is what remains
 of a line when its variable fields are left open: words with digits, and any
-one quarter of the words behind the leading ones. A line whose template
-recurs in enough different texts is boilerplate.
+one quarter of the words behind the leading ones, or any single word of a short
+line. A line whose template recurs in enough different texts is boilerplate.
 """
 
 from __future__ import annotations
@@ -16,23 +16,30 @@ from loanlens.llm.tables import written
 
 LEADING = 3
 QUARTERS = 4
+SHORTEST = 5
 
 
-def _templates(line: Column) -> Column:
-    """Hashes of all templates of a line; none for a blank line."""
-    tokens = F.transform(F.split(F.trim(line), r"\s+"), lambda t: F.when(t.rlike("[0-9]"), F.lit("<*>")).otherwise(t))
-    count = F.size(tokens)
+def _words(line: Column) -> Column:
+    """The words of a line, those with digits replaced by a mark."""
+    line = F.trim(line)
+    marked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^\s0-9]*+[0-9]\S*", "<*>")).otherwise(line)
+    return F.split(marked, r"\s+")
+
+
+def _templates(words: Column) -> Column:
+    """Hashes of all templates of a line."""
+    count, none = F.size(words), F.array().cast("array<long>")
     step = F.ceil((count - LEADING) / QUARTERS).cast("int")
 
-    def opened(quarter: int) -> Column:
-        before = F.slice(tokens, 1, LEADING + quarter * step)
-        after = F.slice(tokens, LEADING + (quarter + 1) * step + 1, F.greatest(count, F.lit(1)))
-        return F.xxhash64(count, F.lit(quarter), before, after)
+    def without(label: Column, first: Column, last: Column) -> Column:
+        """The template that leaves the words from ``first`` to ``last`` open."""
+        return F.xxhash64(count, label, F.slice(words, F.lit(1), first - 1), F.slice(words, last + 1, count))
 
-    exact = F.array(F.xxhash64(count, F.lit(-1), tokens))
-    # A shorter line has too few words left to tell a template by.
-    parts = F.when(count >= LEADING + 2 * QUARTERS, F.array(*map(opened, range(QUARTERS)))).otherwise(F.array().cast("array<long>"))
-    return F.when(F.trim(line) != "", F.concat(exact, parts)).otherwise(F.array().cast("array<long>"))
+    quarters = [without(F.lit(q), LEADING + q * step + 1, LEADING + (q + 1) * step) for q in range(QUARTERS)]
+    single = F.transform(F.sequence(F.lit(1), count), lambda at: without(F.lit(-2), at, at))
+    # A short line has too few words to tell a template by when more than one is open, and the shortest can't spare any.
+    opened = F.when(count >= LEADING + 2 * QUARTERS, F.array(*quarters)).when(count >= SHORTEST, single).otherwise(none)
+    return F.concat(F.array(F.xxhash64(count, F.lit(-1), words)), opened)
 
 
 def drop_template_lines(documents: DataFrame, least_texts: int = 8) -> DataFrame:
@@ -43,8 +50,10 @@ def drop_template_lines(documents: DataFrame, least_texts: int = 8) -> DataFrame
     stays null and has no lines. Repeated rows get equal results.
     """
     texts = documents.select("doc_id", F.xxhash64("text").alias("same"), "text")
-    lines = texts.select("same", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    lines = written(lines.select("same", "at", F.explode(_templates(F.col("line"))).alias("template")), "line-templates")
+    lines = texts.select("same", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(F.trim("line") != "")
+    # Exploding a single array keeps Spark from splitting the line anew for each use of its words.
+    lines = lines.select("same", "at", F.explode(F.array(_words(F.col("line")))).alias("words"))
+    lines = written(lines.select("same", "at", F.explode(_templates(F.col("words"))).alias("template")), "line-templates")
     often = lines.select("template", "same").distinct().groupBy("template").count().where(F.col("count") >= least_texts)
     dropped = lines.join(often.select("template"), "template").groupBy("same").agg(F.collect_set("at").alias("dropped"))
     joined = texts.join(dropped.withColumnRenamed("same", "of"), F.col("same") == F.col("of"), "left")

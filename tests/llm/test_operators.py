@@ -136,6 +136,9 @@ def test_template_lines_go_and_others_stay(spark, empty):
     rows = [(i, f"Page {i} of 90\nown {WORDS[i]} line number " + WORDS[-i - 1] + "\n") for i in range(12)] + [(99, None)]
     found = line_templates.drop_template_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert all(r.text is None or (r.n_dropped == 1 and r.text.startswith("own")) for r in found)
+    names = [(i, f"Posted by {WORDS[i]} on Monday\n{WORDS[-i - 1]} {WORDS[i]} had {WORDS[i + 5]} to say") for i in range(12)]
+    found = line_templates.drop_template_lines(spark.createDataFrame(names, "doc_id long, text string")).collect()
+    assert all(r.n_dropped == 1 and "Posted" not in r.text and " had " in r.text for r in found)
     assert line_templates.drop_template_lines(empty).count() == 0
 
 
