@@ -14,7 +14,7 @@ documents share.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -88,14 +88,15 @@ def likeness(left: str, right: str) -> float:
     return float(min(max(a @ b / size, 0.0), 1.0)) if size else 0.0
 
 
-def add_fingerprints(df: DataFrame, texts: dict[str, str]) -> DataFrame:
+def add_fingerprints(df: DataFrame, texts: dict[str, str], keep: Sequence[str] | None = None) -> DataFrame:
     """Adds a fingerprint column (key) for each text column (value).
 
     Null counts as empty. Texts with the same paragraphs, in any order, have
     equal fingerprints; empty lines don't count. An existing column of the
-    new name is replaced.
+    new name is replaced. ``keep`` names the other columns to return, all by
+    default; long texts that are no longer needed are best left out.
     """
-    kept = [c for c in df.columns if c not in texts]
+    kept = [c for c in (df.columns if keep is None else keep) if c not in texts]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
