@@ -17,11 +17,10 @@ import base64
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from loanlens.llm.textblocks import RangeHash, mix, text_blocks, word_spans
 
@@ -81,38 +80,44 @@ def without_paragraphs(fingerprint: str, other: str) -> str:
 
 def likeness(left: str, right: str) -> float:
     """0 (nothing in common) to 1 (the same word pairs), estimated from two fingerprints."""
-    if left == right:
-        return 1.0
-    a, b = (_decoded(x)[1].view(np.int32).astype(float) for x in (left, right))
-    size = np.sqrt((a @ a) * (b @ b))
-    return float(min(max(a @ b / size, 0.0), 1.0)) if size else 0.0
+    return 1.0 if left == right else float(_cosine(*(_decoded(x)[1][None] for x in (left, right)))[0])
 
 
-def add_fingerprints(df: DataFrame, texts: dict[str, str], keep: Sequence[str] | None = None) -> DataFrame:
+def _cosine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each row of counts the cosine of the angle between both sides, from 0 on; 0 where a side is empty."""
+    found = np.zeros(len(left))
+    for at in range(0, len(left), 1024):
+        a, b = (x[at : at + 1024].view(np.int32).astype(float) for x in (left, right))
+        size = np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))
+        found[at : at + 1024] = np.clip((a * b).sum(axis=1) / np.where(size, size, 1), 0.0, 1.0)
+    return found
+
+
+def add_fingerprints(
+    df: DataFrame, texts: dict[str, str], keep: Sequence[str] | None = None, alike: dict[str, tuple[str, str]] | None = None
+) -> DataFrame:
     """Adds a fingerprint column (key) for each text column (value).
 
     Null counts as empty. Texts with the same paragraphs, in any order, have
     equal fingerprints; empty lines don't count. An existing column of the
     new name is replaced. ``keep`` names the other columns to return, all by
-    default; long texts that are no longer needed are best left out.
+    default; long texts that are no longer needed are best left out. ``alike``
+    adds a column with the ``likeness`` of two of the fingerprints for each pair of their names.
     """
+    alike = alike or {}
     kept = [c for c in (df.columns if keep is None else keep) if c not in texts]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = [
-                pa.array([_encoded(*row) for part in _sums(batch.column(len(kept) + k)) for row in zip(*part, strict=True)], pa.string())
-                for k in range(len(texts))
-            ]
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *made], [*kept, *texts])
+            sums = {name: list(_sums(batch.column(len(kept) + k))) for k, name in enumerate(texts)}
+            made = [pa.array([_encoded(*row) for part in parts for row in zip(*part, strict=True)], pa.string()) for parts in sums.values()]
+            counts = {name: np.concatenate([part[1] for part in parts] or [np.zeros((0, COUNT_LANES), np.uint32)]) for name, parts in sums.items()}
+            place = {name: k for k, name in enumerate(texts)}
+            for left, right in alike.values():
+                equal = pc.equal(made[place[left]], made[place[right]]).to_numpy(zero_copy_only=False)
+                made.append(pa.array(np.where(equal, 1.0, _cosine(counts[left], counts[right]))))
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *made], [*kept, *texts, *alike])
 
     source = df.select(*kept, *(F.col(text).alias(f"__text{k}") for k, text in enumerate(texts.values())))
-    schema = source.select(*kept, *(F.lit("").alias(c) for c in texts)).schema
+    schema = source.select(*kept, *(F.lit("").alias(c) for c in texts), *(F.lit(0.0).alias(c) for c in alike)).schema
     return source.mapInArrow(add, schema)
-
-
-@F.pandas_udf(DoubleType())
-def fingerprint_likeness(left: pd.Series, right: pd.Series) -> pd.Series:
-    """``likeness`` of two fingerprint columns."""
-    return left.combine(right, likeness)
-

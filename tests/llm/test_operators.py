@@ -92,6 +92,10 @@ def test_fingerprints_add_up(spark, documents):
     assert multiset_fingerprint.without_paragraphs(row.pw, row.py) == row.px
     prints = multiset_fingerprint.add_fingerprints(documents, {"print": "text"}).collect()
     assert len({(r.text or "").strip("\n") for r in prints}) == len({r.print for r in prints})
+    both = documents.withColumn("half", F.substring("text", 1, 400))
+    both = multiset_fingerprint.add_fingerprints(both, {"x": "text", "y": "half"}, keep=["doc_id"], alike={"near": ("x", "y")})
+    assert both.columns == ["doc_id", "x", "y", "near"]
+    assert all(r.near == pytest.approx(multiset_fingerprint.likeness(r.x, r.y)) for r in both.collect())
 
 
 def test_long_repetitive_texts_stay_alike(spark):
