@@ -106,16 +106,25 @@ def _sketch(hashes: np.ndarray, bits: int = SKETCH_BITS) -> bytes:
 
 def _full_sketch(hashes: np.ndarray) -> bytes:
     """A sketch with at least a bit for each shingle, so that it tells large sets apart, too."""
-    return _sketch(hashes, max(SKETCH_BITS, 1 << len(hashes).bit_length()))
+    return _sketch(hashes, 64 * _sketch_words(len(hashes)))
+
+
+def _sketch_words(size: int) -> int:
+    """Words of the full sketch of a set."""
+    return max(SKETCH_BITS, 1 << size.bit_length()) // 64
+
+
+def _folded(sketch: np.ndarray, words: int) -> np.ndarray:
+    """The same set's sketch with fewer words."""
+    while len(sketch) > words:
+        sketch = sketch[: len(sketch) // 2] ^ sketch[len(sketch) // 2 :]
+    return sketch
 
 
 def _distance(left: np.ndarray, right: np.ndarray) -> int:
     """Hamming distance of two sketches; the longer one is folded to the length of the other."""
-    while len(left) != len(right):
-        if len(left) < len(right):
-            left, right = right, left
-        left = left[: len(left) // 2] ^ left[len(left) // 2 :]
-    return int(np.bitwise_count(left ^ right).sum(dtype=np.int64))
+    words = min(len(left), len(right))
+    return int(np.bitwise_count(_folded(left, words) ^ _folded(right, words)).sum(dtype=np.int64))
 
 
 def _digest(hashes: np.ndarray) -> tuple[int, int, int]:
@@ -210,7 +219,7 @@ def _candidates(texts: DataFrame, width: int, percent: int, parts: int) -> DataF
 def _open_pairs(sets: DataFrame, labels: DataFrame, parts: int, percent: int) -> DataFrame:
     """Pairs of one bucket whose components differ and whose sketches allow the similarity.
 
-    Each document sends its short sketch once to every part that gets keys of it.
+    Each document sends its sketch once to every part that gets keys of it.
     """
     names = ["part", "keys", "at", "ids", "components", "sizes", "sketches"]
     kinds = [np.uint32, np.int32, np.int64, np.int64, np.int64, np.uint64]
@@ -222,12 +231,11 @@ def _open_pairs(sets: DataFrame, labels: DataFrame, parts: int, percent: int) ->
             if not sum(lengths):
                 continue
             ids, components, sizes = (np.asarray(batch.column(k)) for k in range(3))
-            sketches = np.stack([np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(4)])
-            rows = []
+            sketches, rows = batch.column(4).to_pylist(), []
             for part, keys, at in _packed(parts, np.concatenate(own), np.repeat(np.arange(len(own)), lengths)):
                 used, at = np.unique(np.frombuffer(at, np.int64), return_inverse=True)
-                described = (x[used].tobytes() for x in (ids, components, sizes, sketches))
-                rows.append((part, keys, at.astype(np.int32).tobytes(), *described))
+                described = (x[used].tobytes() for x in (ids, components, sizes))
+                rows.append((part, keys, at.astype(np.int32).tobytes(), *described, b"".join(sketches[k] for k in used.tolist())))
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], names)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,7 +251,8 @@ def _open_pairs(sets: DataFrame, labels: DataFrame, parts: int, percent: int) ->
         if not documents:
             return
         keys, at, ids, components, sizes, sketches = (np.concatenate(x) for x in columns)
-        sketches = sketches.reshape(documents, -1)
+        words = np.array([_sketch_words(size) for size in sizes.tolist()])
+        ends = np.cumsum(words)
         order = np.lexsort((components[at], keys))
         keys, at = keys[order], at[order]
         of = components[at]
@@ -251,10 +260,13 @@ def _open_pairs(sets: DataFrame, labels: DataFrame, parts: int, percent: int) ->
         mixed = of[edges[:-1]] != of[edges[1:] - 1]
         pairs: list[np.ndarray] = []
         for first, last in zip(edges[:-1][mixed].tolist(), edges[1:][mixed].tolist(), strict=True):
-            behind = first + np.searchsorted(of[first:last], of[first:last], side="right")
-            for x, other in zip(at[first:last].tolist(), behind.tolist(), strict=True):
-                others = at[other:last]  # sorted by component: those of other components begin there
-                apart = np.bitwise_count(sketches[others] ^ sketches[x]).sum(axis=1)
+            behind = np.searchsorted(of[first:last], of[first:last], side="right")
+            members = at[first:last]
+            least = int(words[members].min())  # sets of one bucket have similar sizes
+            compared = np.stack([_folded(sketches[ends[k] - words[k] : ends[k]], least) for k in members.tolist()])
+            for place, (x, other) in enumerate(zip(members.tolist(), behind.tolist(), strict=True)):
+                others = members[other:]  # sorted by component: those of other components begin there
+                apart = np.bitwise_count(compared[other:] ^ compared[place]).sum(axis=1, dtype=np.int64)
                 near = others[apart * (100 + percent) <= (sizes[others] + sizes[x]) * (100 - percent)]
                 if len(near):
                     pairs.append(np.sort(np.stack([np.full(len(near), ids[x]), ids[near]], axis=1), axis=1))
@@ -325,16 +337,13 @@ def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
 def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose sets reach the similarity, by the sets themselves."""
 
-    def packed(hashes: np.ndarray) -> tuple[bytes]:
-        return (np.unique(hashes.astype(np.uint32)).tobytes(),)
-
-    shingles = _described(texts, _nodes(pairs), "hashes binary", packed, width)
+    shingles = _described(texts, _nodes(pairs), "hashes binary", lambda hashes: (hashes.tobytes(),), width)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for left, right in zip(batch.column(2), batch.column(3), strict=True):
-                left, right = (np.frombuffer(x.as_buffer(), np.uint32) for x in (left, right))
+                left, right = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
                 both = len(np.intersect1d(left, right, assume_unique=True))
                 keep.append(100 * both >= percent * (len(left) + len(right) - both))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
@@ -389,7 +398,7 @@ def similar_documents(
     labels = nodes.join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
     def sketched(hashes: np.ndarray) -> tuple[int, bytes, bytes]:
-        return len(hashes), _join_keys(hashes, bands).tobytes(), _sketch(hashes)
+        return len(hashes), _join_keys(hashes, bands).tobytes(), _full_sketch(hashes)
 
     met = _described(texts, nodes, "n long, keys binary, sketch binary", sketched, width)
     rest = _open_pairs(met, labels, parts, percent).join(pairs, ["a", "b"], "left_anti")
