@@ -7,9 +7,11 @@ earlier version whole) and returns the written table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.plans import quality, validation
+from loanlens.plans import generate, quality, validation
 from loanlens.plans.layers import (
     GOLD_TABLES,
     PARTITIONING,
@@ -53,6 +55,13 @@ def validate_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return validation.failures_per_rule({table: store.write(rows, "quarantine", table) for table, rows in failing.items()})
 
 
+def generate_raw_tables(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    """Writes seeded raw tables as large as those of ``source_dir`` to a new folder and reports their make-up."""
+    customers = read_source(spark, source_dir, "raw_customers").select("customer_id").distinct().count()
+    folder = store_for(spark, source_dir).path("generated", uuid.uuid4().hex)
+    return generate.make_up(generate.generate_raw_tables(spark, folder, max(-(-customers // 100), 1) * 100, seed))
+
+
 def _write_one(spark: SparkSession, source_dir: str, layer: str, name: str) -> DataFrame:
     layers = build_layers(read_raw_lending(spark, source_dir))
     # The session's shared build may be reading the published files that
