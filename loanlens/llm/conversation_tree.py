@@ -27,6 +27,8 @@ from loanlens.llm.tables import task_count
 
 START, END = "<|im_start|>", "<|im_end|>"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A power of two, so that runs of spaces are cut where tokens of several spaces end.
+LONGEST_SPACE = 1 << 16
 PACK_SCHEMA = """
     tokens array<int>,
     turns array<struct<begin: int, end: int, position: int, loss_begin: int, loss_end: int,
@@ -53,11 +55,20 @@ def chat_encoding(rank_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("chat", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={START: free, END: free + 1})
 
 
+def encodable_parts(text: str) -> list[str]:
+    """``text`` in parts without white space of more than ``LONGEST_SPACE`` characters, on which the tokeniser would fail."""
+    if len(text) <= LONGEST_SPACE:
+        return [text] if text else []
+    runs = (found.span() for found in re.finditer(r"\s+", text))
+    cuts = [0, *(at for start, end in runs for at in range(start + LONGEST_SPACE, end, LONGEST_SPACE)), len(text)]
+    return [text[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True) if a < b]
+
+
 def _turn_tokens(encoding: tiktoken.Encoding, role: str, text: str) -> tuple[list[int], int, int]:
     """Tokens of a turn, and where those of its text begin and end."""
     start, end = (encoding.encode_single_token(mark) for mark in (START, END))
     head = [start, *encoding.encode_ordinary(escape(role, True) + "\n")]
-    body = encoding.encode_ordinary(escape(text))
+    body = [token for part in encodable_parts(escape(text)) for token in encoding.encode_ordinary(part)]
     return [*head, *body, end, *encoding.encode_ordinary("\n")], len(head), len(head) + len(body)
 
 
@@ -91,7 +102,7 @@ class _Pack:
 def pack_conversations(conversations: DataFrame, rank_file: str, pack_tokens: int = 65_536, pack_conversations: int = 2_048) -> DataFrame:
     """Packs of shared-prefix conversations from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Turns are taken in order of ``turn`` (equal ones by role and text, all
+    Turns are taken in order of ``turn``, those without a number first (equal ones by role and text, all
     kept); null roles and texts count as empty; rows without a ``conv_id`` form one
     conversation. The loss covers the texts of the role ``assistant``.
     ``tokens`` holds each shared turn once, ``turns`` its place, position and

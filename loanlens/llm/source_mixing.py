@@ -6,6 +6,10 @@ documents with fractional parts trade words, up or down by chance, until one
 of them is whole; the other meets the next. The words taken from a source thus
 stay at its target, and each document keeps its expected number of copies.
 
+A document that holds much of its source's target has too few others to trade
+with. Such large ones are decided first, each by chance, and the rest of the
+target is spread over the others.
+
 Groups of bounded size are rounded at once. Each leaves at most one document
 with a fraction, and these meet in the next level of the tree.
 """
@@ -22,6 +26,8 @@ from pyspark.sql import functions as F
 from loanlens.llm.tables import written
 
 GROUP = 5_000
+#: A document is large if it has more than these parts of its source's target and of its source.
+LARGE_TARGET_SHARE, LARGE_SHARE = 100, 10_000
 KEY = ["doc_id", "source", "size"]
 
 
@@ -76,6 +82,24 @@ def _rounded(group: pd.DataFrame) -> pd.DataFrame:
     return group.assign(copies=copies, part=part)
 
 
+def _decided(group: pd.DataFrame, most: float) -> pd.DataFrame:
+    """Whole copies for the large documents of a source, the largest first.
+
+    Each gets its share of what is left of the target, up or down by chance, but
+    not so that the documents after it could no longer make up for it.
+    """
+    group = group.sort_values(["words", "draw", "doc_id"], ascending=False, ignore_index=True)
+    left, size, copies = float(group["target"].iloc[0]), float(group["source_size"].iloc[0]), []
+    for words, draw in zip(group["words"].tolist(), group["draw"].tolist(), strict=True):
+        share = min(max(left / size, 0.0), most)
+        size -= words
+        choices = sorted({int(share), min(int(share) + 1, int(most))}, key=lambda n: (n > share) == (draw < share % 1), reverse=True)
+        misses = [max(n * words - left, left - n * words - most * size, 0.0) for n in choices]
+        copies.append(choices[misses.index(min(misses))])
+        left -= copies[-1] * words
+    return group.assign(copies=copies)
+
+
 def mix_sources(documents: DataFrame, weights: DataFrame, most: float = 3.0, seed: int = 17) -> DataFrame:
     """The number of ``copies`` of each document that brings its source near its target.
 
@@ -94,19 +118,30 @@ def mix_sources(documents: DataFrame, weights: DataFrame, most: float = 3.0, see
     targets = written(source_targets(sizes.join(weights, same).drop(weights["source"]), most), "mix-targets")
 
     hashed = F.xxhash64(F.lit(seed), *KEY)
-    wanted = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    units = units.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    units = units.select(
+        *KEY, "rows", "source_size", "target", "units",
+        (F.col("size") * F.col("rows")).cast("double").alias("words"),
+        (F.pmod(hashed, F.lit(1 << 40)) / (1 << 40)).alias("draw"),
+        F.shiftright(hashed, 40).alias("place"),
+    )
+    # At most LARGE_SHARE documents of a source are that large.
+    large = (F.col("words") * LARGE_TARGET_SHARE > F.col("target")) & (F.col("words") * LARGE_SHARE > F.col("source_size"))
+    first = units.where(large).withColumn("copies", F.lit(0).cast("long"))
+    first = written(first.groupBy("source").applyInPandas(lambda group: _decided(group, most), first.schema), "mix-large")
+    spent = first.groupBy(F.col("source").alias("of")).agg(F.sum(F.col("copies") * F.col("words")).alias("spent"), F.sum("words").alias("gone"))
+    units = units.where(~large).join(spent, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
+    left = F.greatest(F.col("target") - F.coalesce("spent", F.lit(0.0)), F.lit(0.0))
+    wanted = F.coalesce(F.least(F.try_divide(left, F.col("source_size") - F.coalesce("gone", F.lit(0.0))), F.lit(most)), F.lit(0.0))
     whole = F.floor(F.col("wanted") + 1e-9)
     part = F.greatest(F.col("wanted") - whole, F.lit(0.0))
-    units = units.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
     units = units.withColumn("wanted", wanted).select(
         *KEY, "rows", "source_size", "target", "units",
         F.when(F.col("size") > 0, whole).otherwise(0).cast("long").alias("copies"),
         F.when((F.col("size") > 0) & (part > 1e-9), part).otherwise(0.0).alias("part"),
-        (F.col("size") * F.col("rows")).cast("double").alias("words"),
-        (F.pmod(hashed, F.lit(1 << 40)) / (1 << 40)).alias("draw"),
-        F.shiftright(hashed, 40).alias("place"),
+        "words", "draw", "place",
     )
-    done, level = [], 0
+    done, level = [first], 0
     while True:
         groups = F.greatest(F.ceil(F.col("units") / F.lit(GROUP) ** (level + 1)), F.lit(1))
         # The groups of a level are unions of those below, so that each level is a node of the tree.
@@ -120,7 +155,8 @@ def mix_sources(documents: DataFrame, weights: DataFrame, most: float = 3.0, see
             break
     # One document of a source may keep a fraction: the nearer number of copies stays closest to the target.
     done.append(units.withColumn("copies", F.col("copies") + (F.col("part") >= 0.5).cast("long")))
-    return reduce(DataFrame.unionByName, done).select(*KEY, "source_size", "target", "copies", "rows")
+    result = [*KEY, "source_size", "target", "copies", "rows"]
+    return reduce(DataFrame.unionByName, (part.select(*result) for part in done))
 
 
 def repeating_weights(sources: DataFrame, weights: tuple[float, ...] = (5, 2, 1)) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.llm.conversation_tree import SPLIT, default_rank_file
+from loanlens.llm.conversation_tree import SPLIT, default_rank_file, encodable_parts
 from loanlens.llm.tables import task_count, written
 from loanlens.llm.textblocks import mix
 
@@ -45,23 +45,28 @@ def training_shards(
     """Tokenises ``documents(doc_id, text)`` into shards of ``sequences`` slots of ``length`` tokens.
 
     A document ends with the end-of-text token and is cut into sequences; its last one is filled up with
-    that token. Tokens are little-endian 16-bit numbers. Null and empty texts have no tokens and no
+    that token. Tokens are little-endian numbers of 16 bits, or of 32 if the vocabulary needs them. Null and empty texts have no tokens and no
     sequence; repeated rows are kept. ``doc_ids`` names the document of each slot. The last shard may be
     shorter. Sequences are numbered in the order of the input's partitions, so that equal input files and
     ``key`` give the same order again.
     """
 
+    pad = max_token(rank_file) + 1
+    kind = np.dtype("<u2" if pad < 1 << 16 else "<u4")
+    stride = kind.itemsize * length
+
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        end, task, number = max(ranks.values()) + 1, TaskContext.get().partitionId(), 0
+        task, number = TaskContext.get().partitionId(), 0
         for batch in batches:
             ids, parts = [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 text = text.as_py()
                 if text:
-                    tokens = np.append(encoding.encode_to_numpy(text, disallowed_special=()), end).astype("<u2")
+                    encoded = [encoding.encode_to_numpy(part, disallowed_special=()) for part in encodable_parts(text)]
+                    tokens = np.append(np.concatenate(encoded), pad).astype(kind)
                     own = [tokens[at : at + length].tobytes() for at in range(0, len(tokens), length)]
                     ids += [doc_id] * len(own)
                     parts += own
@@ -75,7 +80,6 @@ def training_shards(
     counts = sorted(cut.groupBy("task").count().collect())  # one row for each task that wrote
     starts = dict(zip((r.task for r in counts), np.cumsum([0, *(r["count"] for r in counts)]).tolist(), strict=False))
     total = sum(r["count"] for r in counts)
-    pad, stride = max_token(rank_file) + 1, 2 * length
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,7 +89,7 @@ def training_shards(
             yield pa.RecordBatch.from_arrays(columns, ["shard", "slot", "doc_id", "tokens"])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filler = np.full(length, pad, "<u2").tobytes()
+        filler = np.full(length, pad, kind).tobytes()
         shard, first, ids, parts = None, 0, [], []
 
         def row() -> pa.RecordBatch:
@@ -107,7 +111,8 @@ def training_shards(
 
     placed = cut.mapInArrow(place, "shard long, slot long, doc_id long, tokens binary")
     parts = task_count(documents.sparkSession, total * stride)
-    return placed.repartition(parts, "shard").sortWithinPartitions("slot").mapInArrow(join, SHARD_SCHEMA)
+    # Files follow the training order, so that a reader who resumes opens only those from there on.
+    return placed.repartitionByRange(parts, "shard").sortWithinPartitions("slot").mapInArrow(join, SHARD_SCHEMA)
 
 
 def max_token(rank_file: str) -> int:
