@@ -2,7 +2,7 @@
 
 Plain selects, filters, joins and aggregates are written directly with the
 DataFrame API where they are used; only patterns that carry a rule (latest
-row per key, rollup-then-join, exists flag, share of a total, top-k with a
+row per key, exists flag, share of a total, top-k with a
 unique tie-break) live here.
 """
 
@@ -25,27 +25,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
-def rollup_join(
-    parent: DataFrame,
-    child: DataFrame,
-    parent_key: str,
-    child_key: str,
-    aggs: Sequence[Column],
-    zero_fill: dict[str, Column] | None = None,
-) -> DataFrame:
-    """Aggregates ``child`` per key, then left-joins it to ``parent``.
-
-    Aggregating first keeps the join one-to-one (no fan-out) and lets the
-    partial aggregate collapse hot keys map-side before any shuffle.
-    ``zero_fill`` gives the value of a column for parents without children.
-    """
-    rolled = child.where(F.col(child_key).isNotNull()).groupBy(F.col(child_key).alias("__key")).agg(*aggs)
-    joined = parent.join(rolled, parent[parent_key] == rolled["__key"], "left").drop("__key")
-    for name, zero in (zero_fill or {}).items():
-        joined = joined.withColumn(name, F.coalesce(F.col(name), zero))
-    return joined
-
-
 def exists_flag(parent: DataFrame, child: DataFrame, parent_key: str, child_key: str, flag: str) -> DataFrame:
     """Adds a 0/1 column: 1 when some ``child`` row has the parent's key. No fan-out."""
     keys = child.where(F.col(child_key).isNotNull()).select(F.col(child_key).alias("__key")).distinct()
