@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.plans import querylog, usage
+from loanlens.plans import patterns, querylog, usage
 from loanlens.sources.raw import read_source
 
 
@@ -65,3 +65,13 @@ def actionable_insights(spark: SparkSession, source_dir: str) -> DataFrame:
 def credits_by_user(spark: SparkSession, source_dir: str) -> DataFrame:
     """All metered credits by warehouse and user, idle ones under a null user."""
     return usage.credits_by_user(_history(spark, source_dir), read_source(spark, source_dir, "metering_history"))
+
+
+def warehouse_utilisation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Queries, peak and busy time of every metered hour."""
+    return usage.warehouse_utilisation(_history(spark, source_dir), read_source(spark, source_dir, "metering_history"))
+
+
+def query_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole log by query pattern."""
+    return patterns.query_patterns(_history(spark, source_dir))

@@ -138,6 +138,19 @@ def backtest_default_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return backtest.backtest_default_model(store_for(spark, source_dir).write(outcomes, "ml", "known_outcomes"))
 
 
+def default_prediction_report(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    """What the saved model predicts, in total and per product; also writes the ``k`` riskiest loans."""
+    scored = score_loans(spark, source_dir)
+    store_for(spark, source_dir).write(classify.riskiest_predictions(scored, k), "ml", "riskiest_loans")
+    return classify.prediction_report(scored, shared_layers(spark, source_dir).silver_transactions)
+
+
+def review_new_applications(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Applications awaiting a decision, with the saved model's default probability."""
+    model = load_default_model(spark, source_dir)
+    return classify.review_new_applications(model, shared_layers(spark, source_dir).silver_loan_applications)
+
+
 def customer_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Holdout quality of a multiclass customer risk-category model."""
     _, metrics = classify.customer_risk_model(shared_layers(spark, source_dir).gold_customer_360)

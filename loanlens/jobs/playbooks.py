@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.plans import advisor, early_warning, health
+from loanlens.plans import advisor, arrears, early_warning, health, migration
 from loanlens.plans.layers import shared_layers
 from loanlens.sources.raw import read_source
 
@@ -40,6 +42,18 @@ def early_warning_actions(spark: SparkSession, source_dir: str) -> DataFrame:
     return early_warning.early_warning_actions(early_warning_scan(spark, source_dir))
 
 
+def early_warning_migration(spark: SparkSession, source_dir: str, as_of: date = date(2024, 6, 30), n: int = 12) -> DataFrame:
+    """Moves of loans between severities in each of the ``n`` months up to ``as_of``."""
+    layers = shared_layers(spark, source_dir)
+    return migration.early_warning_migration(layers.gold_loan_performance, layers.silver_transactions, as_of, n)
+
+
+def repayment_arrears(spark: SparkSession, source_dir: str, as_of: date = date(2024, 6, 30)) -> DataFrame:
+    """Loans behind their repayment schedule on ``as_of``."""
+    layers = shared_layers(spark, source_dir)
+    return arrears.repayment_arrears(layers.gold_loan_performance, layers.silver_transactions, as_of)
+
+
 def health_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline KPIs as of 2024-06-30."""
     layers = shared_layers(spark, source_dir)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.plans import balances, dashboard, metrics, quality, questions, vintage
+from loanlens.plans import balances, dashboard, history, metrics, quality, questions, vintage
 from loanlens.plans.layers import LendingLayers, shared_layers
 from loanlens.sources.raw import read_source
 
@@ -228,3 +228,10 @@ def outstanding_balance_by_month(spark: SparkSession, source_dir: str) -> DataFr
     """What borrowers still owed at the end of every month, per product."""
     layers = _layers(spark, source_dir)
     return balances.outstanding_balance_by_month(layers.gold_loan_performance, layers.silver_transactions)
+
+
+def applicant_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every applicant's record with the lender as it stood on the application date."""
+    raw = read_source(spark, source_dir, "raw_loan_applications")
+    customers = read_source(spark, source_dir, "raw_customers")
+    return history.applicant_history(raw, customers, _layers(spark, source_dir).silver_transactions)

@@ -330,6 +330,47 @@ def flagged_by_product(pred: DataFrame) -> DataFrame:
     )
 
 
+def prediction_report(pred: DataFrame, silver_txns: DataFrame) -> DataFrame:
+    """Loans scored, predicted and observed defaults, in total and per product."""
+    late = silver_txns.where(F.col("transaction_type") == "Late Fee")
+    judged = exists_flag(pred, late, "application_id", "loan_id", LABEL)
+    predicted, observed = F.col("predicted_class") == "1", F.col(LABEL).cast("int") == 1
+    counts = {
+        "total_loans": F.count("*"),
+        "predicted_defaults": F.count_if(predicted),
+        "observed_defaults": F.count_if(observed),
+        "correct_defaults": F.count_if(predicted & observed),
+    }
+    products = judged.groupBy("loan_product").agg(*(count.alias(name) for name, count in counts.items()))
+    total = products.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
+    both = total.select(F.lit("all").alias("segment"), F.lit(None).cast("string").alias("loan_product"), *counts).unionByName(
+        products.select(F.lit("product").alias("segment"), "loan_product", *counts)
+    )
+    share = ratio_pct("predicted_defaults", "total_loans").alias("default_pct")
+    return both.select("segment", "loan_product", "total_loans", "predicted_defaults", share, "observed_defaults", "correct_defaults")
+
+
+def review_new_applications(model: PipelineModel, silver_apps: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Pending application rows with their default probability, marked for manual review above ``threshold``.
+
+    Both are null without a credit score or risk tier, which the model needs.
+    """
+    scored = score(model, silver_apps.where(F.col("status") == "Pending"))
+    assessed = F.col("credit_score").isNotNull() & F.col("risk_tier").isNotNull()
+    probability = F.when(assessed, F.col("probability_1"))
+    return scored.select(
+        "application_id",
+        "customer_id",
+        "application_date",
+        "loan_product",
+        "loan_amount",
+        "risk_tier",
+        "credit_score",
+        probability.alias("default_probability"),
+        (probability > threshold).alias("manual_review"),
+    )
+
+
 CUSTOMER_FEATURES_NUMERIC = ["annual_revenue", "employees", "years_in_business"]
 CUSTOMER_FEATURES_CATEGORICAL = ["industry", "state", "revenue_band", "employee_band"]
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.exprs import ratio_pct
@@ -74,6 +74,26 @@ SCAN_COLUMNS = [
 ]
 
 
+def severity_of(
+    health: Column, late: Column, ratio: Column, tier: Column, above_mean: Column, rules: WarningRules = WarningRules()
+) -> Column:
+    """The first severity with any rule met, else NULL."""
+    critical = (health < rules.critical_health_below) | (late >= rules.critical_late_at_least) | (
+        ratio < rules.critical_ratio_below
+    )
+    warning = (
+        health.between(rules.warning_health_from, rules.warning_health_to)
+        | late.isin(*rules.warning_late)
+        | (ratio < rules.warning_ratio_below)
+    )
+    watch = (
+        ((health > rules.watch_health_above) & (health <= rules.watch_health_to))
+        | late.isin(*rules.watch_late)
+        | (tier.isin(*HIGH_RISK_TIERS) & above_mean)
+    )
+    return F.when(critical, "Critical").when(warning, "Warning").when(watch, "Watch")
+
+
 def graded_loans(loans: DataFrame, customers: DataFrame, rules: WarningRules = WarningRules()) -> DataFrame:
     """Every loan row with its customer's name and industry and a severity (NULL if unflagged).
 
@@ -89,24 +109,14 @@ def graded_loans(loans: DataFrame, customers: DataFrame, rules: WarningRules = W
     ).scalar()
     cust = customers.select(F.col("customer_id").alias("__cid"), "business_name", "industry")
     joined = loans.join(cust, loans["customer_id"] == cust["__cid"], "left")
-    h = F.col("payment_health_score")
-    late = F.col("late_payment_count")
-    ratio = F.col("repayment_ratio")
-    above_mean = F.col("loan_amount") * mean["n"] > mean["total"]
-    critical = (h < rules.critical_health_below) | (late >= rules.critical_late_at_least) | (
-        ratio < rules.critical_ratio_below
-    )
-    warning = (
-        h.between(rules.warning_health_from, rules.warning_health_to)
-        | late.isin(*rules.warning_late)
-        | (ratio < rules.warning_ratio_below)
-    )
-    watch = (
-        ((h > rules.watch_health_above) & (h <= rules.watch_health_to))
-        | late.isin(*rules.watch_late)
-        | (F.col("risk_tier").isin(*HIGH_RISK_TIERS) & above_mean)
+    severity = severity_of(
+        F.col("payment_health_score"),
+        F.col("late_payment_count"),
+        F.col("repayment_ratio"),
+        F.col("risk_tier"),
+        F.col("loan_amount") * mean["n"] > mean["total"],
+        rules,
     )
-    severity = F.when(critical, "Critical").when(warning, "Warning").when(watch, "Watch")
     return joined.withColumn("severity", severity).drop("__cid")
 
 

@@ -61,6 +61,26 @@ def transaction_rollup(silver_txns: DataFrame) -> DataFrame:
     )
 
 
+def repayment_ratio(repaid: Column, amount: Column) -> Column:
+    """Percentage of the loan amount repaid."""
+    return F.round(F.try_divide(repaid * F.lit(100).cast("decimal(3,0)"), amount), 2).cast("decimal(20,2)")
+
+
+def payment_health(late_payments: Column, repaid: Column, amount: Column) -> Column:
+    """100 less the penalties for late payments and for having repaid little, at least 0."""
+    # The unrounded ratio is below 20 exactly when repaid * 100 < 20 * amount
+    # (sign-aware); cross-multiplying keeps the test exact.
+    low_repayment = (
+        F.when(amount > 0, repaid * 100 < amount * LOW_REPAYMENT_RATIO)
+        .when(amount < 0, repaid * 100 > amount * LOW_REPAYMENT_RATIO)
+        .otherwise(F.lit(False))
+    )
+    return F.greatest(
+        F.lit(0).cast("bigint"),
+        F.lit(100) - late_payments * LATE_PAYMENT_PENALTY - F.when(low_repayment, LOW_REPAYMENT_PENALTY).otherwise(0),
+    ).cast("int")
+
+
 def loan_performance_from_rollup(apps: DataFrame, rollup: DataFrame) -> DataFrame:
     """Joins approved application rows to a per-loan transaction rollup and scores them."""
     approved = apps.where(F.col("status") == "Approved").select(
@@ -88,24 +108,10 @@ def loan_performance_from_rollup(apps: DataFrame, rollup: DataFrame) -> DataFram
     )
     amount = F.col("loan_amount")
     repaid = F.col("total_repaid")
-    ratio = F.round(F.try_divide(repaid * F.lit(100).cast("decimal(3,0)"), amount), 2).cast("decimal(20,2)")
-    # The unrounded ratio is below 20 exactly when repaid * 100 < 20 * amount
-    # (sign-aware); cross-multiplying keeps the test exact.
-    low_repayment = (
-        F.when(amount > 0, repaid * 100 < amount * LOW_REPAYMENT_RATIO)
-        .when(amount < 0, repaid * 100 > amount * LOW_REPAYMENT_RATIO)
-        .otherwise(F.lit(False))
-    )
-    health = F.greatest(
-        F.lit(0).cast("bigint"),
-        F.lit(100)
-        - F.col("late_payment_count") * LATE_PAYMENT_PENALTY
-        - F.when(low_repayment, LOW_REPAYMENT_PENALTY).otherwise(0),
-    ).cast("int")
     return filled.select(
         *LOAN_PERFORMANCE_COLUMNS[:16],
-        ratio.alias("repayment_ratio"),
-        health.alias("payment_health_score"),
+        repayment_ratio(repaid, amount).alias("repayment_ratio"),
+        payment_health(F.col("late_payment_count"), repaid, amount).alias("payment_health_score"),
     )
 
 

@@ -1,8 +1,8 @@
-"""Who uses the warehouses: credits charged to the users whose queries ran."""
+"""Who uses the warehouses, and how busy they are."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 HOUR = 3_600_000_000  # microseconds
@@ -45,3 +45,54 @@ def credits_by_user(history: DataFrame, metering: DataFrame) -> DataFrame:
     return users.unionByName(
         idle.select("warehouse_name", F.lit(None).cast("string").alias("user_name"), F.lit(0).cast("long").alias("queries"), "credits")
     )
+
+
+def warehouse_utilisation(history: DataFrame, metering: DataFrame) -> DataFrame:
+    """How many queries ran in each metered span, how many at once, and for how long any did.
+
+    Queries and spans are cut at full hours and meet by warehouse and hour. A
+    running count over the starts and ends within one hour then gives the
+    peak and the busy time; the hours of a span are put together last. So the
+    longest list that one task sorts is one warehouse's hour.
+    """
+    queries = history.select(
+        "warehouse_name",
+        (F.col("queued_overload_time") > 0).cast("int").alias("queued"),
+        F.unix_micros("start_time").alias("begin"),
+        F.unix_micros("end_time").alias("end"),
+    )
+    spans = metering.select(
+        "warehouse_name", "warehouse_id", "start_time", F.unix_micros("start_time").alias("begin"), F.unix_micros("end_time").alias("end")
+    )
+    metered = _by_hour(spans).select(
+        "warehouse_name", "hour", "warehouse_id", "start_time", F.col("begin").alias("opened"), F.col("from").alias("low"), F.col("to").alias("high")
+    )
+    ran = _by_hour(queries).join(metered, ["warehouse_name", "hour"])
+    ran = ran.withColumns({"low": F.greatest("low", "from"), "high": F.least("high", "to")}).where("high > low")
+    # A query counts where it first ran within the span.
+    first = (F.col("low") == F.greatest("begin", "opened")).cast("int")
+    changes = F.array(
+        F.struct(F.col("low").alias("at"), F.lit(1).alias("step"), first.alias("queries"), (first * F.col("queued")).alias("queued")),
+        F.struct(F.col("high").alias("at"), F.lit(-1).alias("step"), F.lit(0).alias("queries"), F.lit(0).alias("queued")),
+    )
+    span = ["warehouse_id", "start_time"]
+    moments = ran.select(*span, "hour", F.inline(changes)).groupBy(*span, "hour", "at")
+    moments = moments.agg(*(F.sum(name).alias(name) for name in ("step", "queries", "queued")))
+    in_order = Window.partitionBy(*span, "hour").orderBy("at")
+    moments = moments.withColumns({"running": F.sum("step").over(in_order), "next": F.lead("at").over(in_order)})
+    busy = F.when(F.col("running") > 0, F.col("next") - F.col("at")).otherwise(0)
+    found = moments.groupBy(*span).agg(
+        F.sum("queries").alias("queries"),
+        F.sum("queued").alias("queued_queries"),
+        F.max("running").alias("peak_queries"),
+        (F.sum(busy) / 1e6).alias("busy_seconds"),
+    )
+    figures = {"queries": "bigint", "queued_queries": "bigint", "peak_queries": "bigint", "busy_seconds": "double"}
+    return metering.join(found, span, "left").select(
+        "warehouse_id",
+        "warehouse_name",
+        "start_time",
+        "end_time",
+        "credits_used",
+        *(F.coalesce(name, F.lit(0)).cast(kind).alias(name) for name, kind in figures.items()),
+    )
