@@ -1,10 +1,11 @@
 """Toxicity scores from compression distance under two zstandard dictionaries.
 
 One dictionary holds the text windows that mark toxic documents, the other
-those that mark ordinary ones; both end with the same common windows. A
-window that compresses to fewer bytes with the toxic dictionary speaks for
-toxicity. The largest difference of a document, calibrated on labelled
-documents that did not shape the dictionaries, is its score.
+those that mark ordinary ones; both end with the same common windows. Every
+window of a text is compressed with them. It speaks for toxicity if it becomes as
+short under the toxic dictionary as the windows that this was made of, and
+stays longer under the ordinary one. The largest difference of a document, calibrated on
+labelled documents that did not shape the dictionaries, is its score.
 
 Windows begin with the space before a word. Each word gives one for the whole
 of it, since marking words often share their first letters with ordinary ones,
@@ -15,7 +16,8 @@ window of their stem. Very long words are cut, so that the whole text is covered
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from statistics import median_low
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +35,11 @@ CACHED_WINDOWS = 1 << 20
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both dictionaries and the calibrated score of each compression difference (index 0: none)."""
+    """Windows of both dictionaries, their common end, and the calibrated score of each compression difference (index 0: none)."""
 
     toxic: bytes
     ordinary: bytes
+    common: bytes
     scores: tuple[float, ...]
 
 
@@ -67,20 +70,20 @@ def _windows(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, Ca
 def _distance(model: ToxicityModel) -> Callable[[np.ndarray, np.ndarray, Callable[[int], bytes]], np.ndarray]:
     """Bytes that each window saves under the toxic dictionary, compared with the ordinary one."""
     settings = zstandard.ZstdCompressionParameters(
-        window_log=17, hash_log=14, chain_log=14, search_log=4, min_match=4, target_length=32,
+        window_log=17, hash_log=14, chain_log=14, search_log=10, min_match=4, target_length=32,
         strategy=zstandard.STRATEGY_GREEDY, write_content_size=0, write_checksum=0, write_dict_id=0,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
     )
     compress = []
     for content in (model.ordinary, model.toxic):
-        trained = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        trained = zstandard.ZstdCompressionDict(content + model.common, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         trained.precompute_compress(compression_params=settings)
         compress.append(zstandard.ZstdCompressor(dict_data=trained, compression_params=settings).compress)
     plain, marked = compress
     # The shared end of the dictionaries behind each window keeps its block worth compressing.
-    tail = model.toxic[-48:]
-    # Each beginning of a word is a window of its own, so one that only resembles a marking window says nothing.
-    marking = set(model.toxic.split(b"\0"))
+    end = b"\0" + model.common[-48:]
+    # Marking windows become one reference each; one that only resembles them leaves bytes over and is longer.
+    limit = median_low(len(marked(window + end)) for window in model.toxic.split(b"\0"))
     known: dict[int, int] = {}
 
     def distance(windows: np.ndarray, at: np.ndarray, spell: Callable[[int], bytes]) -> np.ndarray:
@@ -90,12 +93,9 @@ def _distance(model: ToxicityModel) -> Callable[[np.ndarray, np.ndarray, Callabl
         for window, k in zip(windows.tolist(), at.tolist(), strict=True):
             saved = known.get(window)
             if saved is None:
-                text = spell(k)
-                saved = 0
-                if text in marking:
-                    text += b"\0" + tail
-                    saved = len(plain(text)) - len(marked(text))
-                known[window] = saved
+                text = spell(k) + end
+                size = len(marked(text))
+                known[window] = saved = len(plain(text)) - size if size <= limit else 0
             found.append(saved)
         return np.array(found, np.int64)
 
@@ -174,7 +174,7 @@ def train_toxicity(
 
     sizes = sample.where("not calibrates").agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not sizes[1] or sizes[0] == sizes[1]:
-        return ToxicityModel(b" " * 64, b" " * 64, (float(bool(sizes[1])),))
+        return ToxicityModel(b"", b"", b" " * 64, (float(bool(sizes[1])),))
     rate = sizes[1] / sizes[0]
     counts = sample.where("not calibrates").select("toxic", "text").mapInArrow(count, "window binary, hits long, total long")
     counts = counts.groupBy("window").agg(F.sum("hits").alias("hits"), F.sum("total").alias("total")).where("total >= 5").cache()
@@ -195,12 +195,12 @@ def train_toxicity(
     text = {k: b"".join(bytes(r.window) + b"\0" for r in reversed(x.limit(max_windows).collect())) for k, x in ends.items()}
     counts.unpersist()
     common = text["common"][-8_000:].rjust(64)
-    model = ToxicityModel(text["toxic"] + common, text["ordinary"] + common, ())
+    model = ToxicityModel(text["toxic"], text["ordinary"], common, ())
     scored = sample.where("calibrates").select("toxic", "text").mapInArrow(
         lambda batches: _differences(batches, model), f"toxic {dict(sample.dtypes)['toxic']}, saved long"
     )
     seen = scored.groupBy(F.greatest("saved", F.lit(0)).alias("saved")).agg(F.sum("toxic"), F.count("*")).collect()
-    return ToxicityModel(model.toxic, model.ordinary, _rising({r[0]: (r[1], r[2]) for r in seen}, rate))
+    return replace(model, scores=_rising({r[0]: (r[1], r[2]) for r in seen}, rate))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
