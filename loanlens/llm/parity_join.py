@@ -24,12 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm.components import connected_components
-from loanlens.llm.tables import task_count, written
+from loanlens.llm.tables import id_filter, passes, task_count, written
 from loanlens.llm.textblocks import LOWER, RangeHash, mix, text_blocks, word_spans
 
 FLUSH_KEYS = 1 << 20
 SKETCH_BITS = 512
-FILTER_WORDS = 1 << 20
 
 
 def _shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -280,31 +279,13 @@ def _open_pairs(sets: DataFrame, labels: DataFrame, parts: int, percent: int) ->
     return joined.mapInArrow(send, schema).repartition(parts, "part").mapInArrow(meet, "a long, b long").distinct()
 
 
-def _id_filter(nodes: DataFrame) -> np.ndarray:
-    """A bitmap that every id of ``nodes`` passes, and few others.
-
-    It has 16 bits for each id up to ``FILTER_WORDS``; with more ids than that, more others pass.
-    """
-    words = min(FILTER_WORDS, max(64, 1 << (nodes.count() // 4).bit_length()))
-    at = F.pmod(F.shiftright("node", 6), F.lit(words)).cast("int").alias("at")
-    bits = nodes.groupBy(at).agg(F.expr("bit_or(shiftleft(1L, cast(pmod(node, 64) as int)))").alias("bits"))
-    found = np.zeros(words, np.int64)
-    rows = bits.toPandas()
-    found[rows["at"]] = rows["bits"]
-    return found.view(np.uint64)
-
-
-def _passes(ids: np.ndarray, listed: np.ndarray) -> np.ndarray:
-    return (listed[(ids >> 6) % len(listed)] >> (ids & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
-
-
 def _described(texts: DataFrame, nodes: DataFrame, schema: str, describe: Callable[[np.ndarray], tuple], width: int) -> DataFrame:
     """``node`` and what ``describe`` tells of its set of shingles, for the texts of ``nodes`` and few others."""
-    listed, names = _id_filter(nodes), [x.split()[0] for x in schema.split(", ")]
+    listed, names = id_filter(nodes), [x.split()[0] for x in schema.split(", ")]
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array(_passes(np.asarray(batch.column(0)), listed)))
+            batch = batch.filter(pa.array(passes(np.asarray(batch.column(0)), listed)))
             rows = [describe(s) for s in _shingle_sets(batch.column(1), width)]
             if rows:
                 columns = [batch.column(0), *(pa.array(x) for x in zip(*rows, strict=True))]
