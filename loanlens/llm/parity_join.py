@@ -12,6 +12,7 @@ of set sizes, since similar sets have similar sizes.
 No step lists the pairs of a group. Documents with equal sets are one node.
 In each bucket of the join, members are first held against the smallest
 member only; after that, only members whose components still differ are.
+Sketches are sent for those buckets alone.
 """
 
 from __future__ import annotations
@@ -215,10 +216,55 @@ def _candidates(texts: DataFrame, width: int, percent: int, parts: int) -> DataF
     return sent.repartition(parts, "part").mapInArrow(meet, "a long, b long").distinct()
 
 
+def _mixed_keys(sets: DataFrame, labels: DataFrame, parts: int) -> np.ndarray:
+    """A bitmap that the keys pass whose bucket has several components, and few others.
+
+    Each task sends a key once, so that a bucket with most of the corpus is no large group.
+    """
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(1)]
+            components = np.repeat(np.asarray(batch.column(0)), [len(x) for x in own])
+            if not len(components):
+                continue
+            keys, least, pairs = _several(np.concatenate(own), components)
+            rows = [(*row, False) for row in _packed(parts, keys, least)]
+            if len(pairs):
+                rows.append((int(pairs[0]) % parts, pairs.astype(np.uint32).tobytes(), b"", True))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], ["part", "keys", "components", "done"])
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, components, mixed = [], [], [np.zeros(0, np.uint32)]
+        for batch in batches:
+            for key, component, done in zip(batch.column(1), batch.column(2), batch.column(3).to_pylist(), strict=True):
+                (mixed if done else keys).append(np.frombuffer(key.as_buffer(), np.uint32))
+                if not done:
+                    components.append(np.frombuffer(component.as_buffer(), np.int64))
+        if keys:
+            mixed.append(_several(np.concatenate(keys), np.concatenate(components))[2])
+        yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(mixed)).astype(np.int64))], ["node"])
+
+    sent = sets.join(labels, "node").select("component", "keys").mapInArrow(send, "part long, keys binary, components binary, done boolean")
+    return id_filter(written(sent.repartition(parts, "part").mapInArrow(meet, "node long"), "mixed-keys"))
+
+
+def _several(keys: np.ndarray, components: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys, the smallest component of each, and the keys with more than one."""
+    order = np.argsort(keys)
+    keys, components = keys[order], components[order]
+    edges = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else order
+    if not len(edges):
+        return keys, components, keys
+    least, most = (f.reduceat(components, edges) for f in (np.minimum, np.maximum))
+    return keys[edges], least, keys[edges][least != most]
+
+
 def _open_pairs(sets: DataFrame, labels: DataFrame, parts: int, percent: int) -> DataFrame:
     """Pairs of one bucket whose components differ and whose sketches allow the similarity.
 
-    Each document sends its sketch once to every part that gets keys of it.
+    Each document sends its sketch once to every part that gets keys of it: ``sets`` should have
+    only keys whose bucket has several components.
     """
     names = ["part", "keys", "at", "ids", "components", "sizes", "sketches"]
     kinds = [np.uint32, np.int32, np.int64, np.int64, np.int64, np.uint64]
@@ -378,10 +424,15 @@ def similar_documents(
     labels = connected_components(links.unionByName(_same_id(described, sets)))
     labels = nodes.join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
+    met = _described(texts, nodes, "keys binary", lambda s: (_join_keys(s, bands).tobytes(),), width)
+    mixed = _mixed_keys(met, labels, parts)
+
     def sketched(hashes: np.ndarray) -> tuple[int, bytes, bytes]:
-        return len(hashes), _join_keys(hashes, bands).tobytes(), _full_sketch(hashes)
+        keys = _join_keys(hashes, bands)
+        keys = keys[passes((keys & np.uint64((1 << 32) - 1)).astype(np.int64), mixed)]
+        return len(hashes), keys.tobytes(), _full_sketch(hashes) if len(keys) else b""
 
-    met = _described(texts, nodes, "n long, keys binary, sketch binary", sketched, width)
+    met = _described(texts, nodes, "n long, keys binary, sketch binary", sketched, width).where("octet_length(keys) > 0")
     rest = _open_pairs(met, labels, parts, percent).join(pairs, ["a", "b"], "left_anti")
     rest = written(_possible(rest, sketches, percent), "open-pairs")
     more = written(_similar(rest, texts, width, percent), "similar")
