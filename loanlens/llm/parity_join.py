@@ -25,17 +25,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm.components import connected_components
-from loanlens.llm.tables import id_filter, passes, task_count, written
+from loanlens.llm.tables import BATCH_BYTES, id_filter, passes, session_setting, task_count, written
 from loanlens.llm.textblocks import LOWER, RangeHash, mix, text_blocks, word_spans
 
-FLUSH_KEYS = 1 << 20
+FLUSH_KEYS = 1 << 18
 SKETCH_BITS = 512
+TEXT_BYTES = 1 << 19  # hashed at once; the hashes take over 20 times as much memory
+PART_BYTES = 8 << 20
 
 
 def _shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text: ``width`` words, or all words of a shorter text."""
     factors = mix(np.arange(1, width + 1, dtype=np.uint64)) | np.uint64(1)
-    for _, offsets, data in text_blocks(column):
+    for _, offsets, data in text_blocks(column, TEXT_BYTES):
         data = LOWER[data]
         starts, ends, before = word_spans(data, offsets)
         words = RangeHash(data).of(starts, ends)
@@ -146,6 +148,11 @@ def _packed(parts: int, keys: np.ndarray, *columns: np.ndarray) -> Iterator[tupl
         yield (p, keys[own].astype(np.uint32).tobytes(), *(x[own].tobytes() for x in columns))
 
 
+def _dealt(rows: DataFrame, parts: int) -> DataFrame:
+    """``rows`` with one task for each part; by the hash of its number, a part would often share a task with others."""
+    return rows.repartitionById(parts, F.col("part").cast("int"))
+
+
 def _pairs_batch(pairs: list[np.ndarray]) -> pa.RecordBatch:
     found = np.unique(np.concatenate([np.zeros((0, 2), np.int64), *pairs]), axis=0)
     return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
@@ -213,7 +220,7 @@ def _candidates(texts: DataFrame, width: int, percent: int, parts: int) -> DataF
         yield _pairs_batch(pairs)
 
     sent = texts.mapInArrow(send, "part long, keys binary, ids binary, done boolean")
-    return sent.repartition(parts, "part").mapInArrow(meet, "a long, b long").distinct()
+    return _dealt(sent, parts).mapInArrow(meet, "a long, b long").distinct()
 
 
 def _mixed_keys(sets: DataFrame, labels: DataFrame, parts: int) -> np.ndarray:
@@ -246,7 +253,7 @@ def _mixed_keys(sets: DataFrame, labels: DataFrame, parts: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(mixed)).astype(np.int64))], ["node"])
 
     sent = sets.join(labels, "node").select("component", "keys").mapInArrow(send, "part long, keys binary, components binary, done boolean")
-    return id_filter(written(sent.repartition(parts, "part").mapInArrow(meet, "node long"), "mixed-keys"))
+    return id_filter(written(_dealt(sent, parts).mapInArrow(meet, "node long"), "mixed-keys"))
 
 
 def _several(keys: np.ndarray, components: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -322,7 +329,7 @@ def _open_pairs(sets: DataFrame, labels: DataFrame, parts: int, percent: int) ->
 
     joined = sets.join(labels, "node").select("node", "component", "n", "keys", "sketch")
     schema = ", ".join(f"{x} {'long' if x == 'part' else 'binary'}" for x in names)
-    return joined.mapInArrow(send, schema).repartition(parts, "part").mapInArrow(meet, "a long, b long").distinct()
+    return _dealt(joined.mapInArrow(send, schema), parts).mapInArrow(meet, "a long, b long").distinct()
 
 
 def _described(texts: DataFrame, nodes: DataFrame, schema: str, describe: Callable[[np.ndarray], tuple], width: int) -> DataFrame:
@@ -395,6 +402,12 @@ def similar_documents(
     - a row without an id belongs to the component of its exact copies, if any;
     - an empty table gives an empty result; further columns are ignored.
     """
+    # A batch exists several times over, in Spark and in Python, for each task that an executor runs.
+    with session_setting(documents.sparkSession, BATCH_BYTES, "4m"):
+        return _similar_documents(documents, width, percent, id_column, text_column)
+
+
+def _similar_documents(documents: DataFrame, width: int, percent: int, id_column: str, text_column: str) -> DataFrame:
     spark = documents.sparkSession
     rows = documents.select(F.col(id_column).cast("long").alias("node"), F.col(text_column).alias("text"))
     texts = rows.where(F.col("node").isNotNull())
@@ -413,7 +426,7 @@ def similar_documents(
     sets = written(sets, "shingle-sets")
     # Two bands, each with a key and an id of eight bytes for about every difference that it allows.
     total = 32 * (sets.agg(F.sum("n")).first()[0] or 0) * 2 * (100 - percent) / (100 + percent)
-    parts = task_count(spark, total)
+    parts = task_count(spark, total, PART_BYTES)
 
     pairs = written(_of_first_copies(_candidates(texts, width, percent, parts), described, sets), "candidates")
     nodes = written(_nodes(pairs), "candidate-ids")

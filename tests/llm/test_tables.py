@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+import tracemalloc
 
 import numpy as np
 
@@ -30,3 +31,15 @@ def test_every_listed_id_passes_the_filter(spark):
     listed = id_filter(spark.createDataFrame([(-7,), (3,), (1 << 40,)], "node long"))
     assert passes(np.array([-7, 3, 1 << 40]), listed).all()
     assert not passes(np.array([4, 5, 6]), listed).any()
+
+
+def test_a_large_filter_takes_little_memory_to_collect(spark):
+    ids = spark.range(300_000).selectExpr("64 * id as node")
+    tracemalloc.start()
+    try:
+        listed = id_filter(ids)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert passes(np.arange(300_000) * 64, listed).all()
+    assert peak < 8 * listed.nbytes
